@@ -15,11 +15,13 @@ def _salted_key(df: DataFrame, key: str) -> DataFrame:
     """Join columns that spread null keys over all partitions.
 
     A null key never matches, but a plain hash shuffle would send every such
-    row to one task; the row's own id spreads them, and the ``null`` flag
-    (always false on the side table) keeps them from matching anything.
+    row to one task; a random spreading value sends them to all tasks, and the
+    ``null`` flag (always false on the side table) keeps them from matching
+    anything, so the spreading never changes the result. It also works on
+    streaming inputs, where row-numbering functions are not available.
     """
     is_null = F.col(key).isNull()
-    spread = F.monotonically_increasing_id().cast("string")
+    spread = F.rand().cast("string")
     return df.withColumns({"_join_key": F.when(is_null, spread).otherwise(F.col(key)), "_join_null": is_null})
 
 

@@ -17,6 +17,8 @@ orders in the same pass, since only the tolerance rules depend on the order.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,9 +30,27 @@ DEFAULT_CELL_ROWS = 2000
 DEFAULT_MAX_SPLIT_BLOCKS = 10000
 
 
-def _rule_inputs(rows: DataFrame, rules: MatchRules, calendar: list[str], id_col: str) -> DataFrame:
-    """One row per pairable listing row, with every rule input read once."""
-    cols = [
+def pair_inputs(
+    rows: DataFrame,
+    rules: MatchRules = DEFAULT_RULES,
+    id_col: str = "id",
+    calendar: list[str] | None = None,
+    new_col: str | None = None,
+) -> DataFrame:
+    """One compact row per pairable listing row, with every rule input read once.
+
+    Columns: id, listing_id, block, differ, ``r<i>`` per attribute rule (as
+    the rule reads it), ``k<j>`` per calendar column (as long), and ``new``
+    when ``new_col`` is given. Rows with a null block or platform never pair
+    and are left out. Reading numbers once per row, not once per pair, keeps
+    the pair stage small; writing this table (see ``Resolution``) also lets
+    both sides of the self-join read a narrow file.
+    """
+    calendar = calendar if calendar is not None else calendar_columns(rows.columns)
+    if rules.calendar is None:
+        calendar = []
+    cols = [F.col(new_col).alias("new")] if new_col else []
+    cols += [
         F.col(id_col).alias("id"),
         F.col("listing_id").alias("listing_id"),
         F.col(rules.block_on).alias("block"),
@@ -72,22 +92,39 @@ def unordered_pairs(
     calendar: list[str] | None = None,
     cell_rows: int = DEFAULT_CELL_ROWS,
     max_split_blocks: int = DEFAULT_MAX_SPLIT_BLOCKS,
+    new_col: str | None = None,
 ) -> DataFrame:
     """Every candidate pair once (``id_a < id_b``), with rule outcomes in both orders.
 
+    With ``new_col`` (a boolean column), only pairs involving at least one
+    new row are formed, each once: the first row is new, and the second is
+    either old or a new row with a larger id. Incremental runs use this to
+    score only the pairs a batch of arrivals adds.
+
     Output columns: id_a, id_b, listing_id_a, listing_id_b, platform_a,
     platform_b, block; ``eq_<rule>`` for order-free rules, ``ab_<rule>`` and
     ``ba_<rule>`` for order-dependent ones, ``ab_cal<j>``/``ba_cal<j>`` per
     calendar column; ``cal_ab``, ``cal_ba`` (calendar points) and
     ``score_ab``, ``score_ba``. Unused columns are pruned by the optimizer.
     """
-    cal = calendar if calendar is not None else calendar_columns(rows.columns)
-    if rules.calendar is None:
-        cal = []
-    inputs = split_blocks(_rule_inputs(rows, rules, cal, id_col), cell_rows, max_split_blocks)
+    inputs = pair_inputs(rows, rules, id_col, calendar, new_col)
+    return score_candidates(inputs, rules, cell_rows, max_split_blocks)
+
+
+def score_candidates(
+    inputs: DataFrame,
+    rules: MatchRules = DEFAULT_RULES,
+    cell_rows: int = DEFAULT_CELL_ROWS,
+    max_split_blocks: int = DEFAULT_MAX_SPLIT_BLOCKS,
+) -> DataFrame:
+    """Join ``pair_inputs`` rows into scored unordered pairs (see ``unordered_pairs``)."""
+    new_col = "new" if "new" in inputs.columns else None
+    cal = [c for c in inputs.columns if re.fullmatch(r"k\d+", c)]
+    inputs = split_blocks(inputs, cell_rows, max_split_blocks)
     fields = [c for c in inputs.columns if c not in ("_cells", "_cell")]
     cell_range = F.sequence(F.lit(0), F.col("_cells") - 1)
-    left = inputs.select(
+    left_rows = inputs.where(F.col("new")) if new_col else inputs
+    left = left_rows.select(
         *[F.col(c).alias(c + "_a") for c in fields],
         F.col("_cell").alias("_lc_a"), F.explode(cell_range).alias("_rc_a"),
     )
@@ -95,13 +132,17 @@ def unordered_pairs(
         *[F.col(c).alias(c + "_b") for c in fields],
         F.explode(cell_range).alias("_lc_b"), F.col("_cell").alias("_rc_b"),
     )
+    if new_col:
+        order_test = (F.col("id_a") != F.col("id_b")) & (~F.col("new_b") | (F.col("id_a") < F.col("id_b")))
+    else:
+        order_test = F.col("id_a") < F.col("id_b")
     joined = left.join(
         right,
         (F.col("block_a") == F.col("block_b"))
         & (F.col("_lc_a") == F.col("_lc_b"))
         & (F.col("_rc_a") == F.col("_rc_b"))
         & (F.col("differ_a") != F.col("differ_b"))
-        & (F.col("id_a") < F.col("id_b")),
+        & order_test,
         "inner",
     )
     out: dict[str, Column] = {}

@@ -20,13 +20,13 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgelink.operators.clean import clean_listings, clean_scrape
+from lodgelink.operators.clean import calendar_columns, clean_listings, clean_scrape
 from lodgelink.operators.components import label_vertices
 from lodgelink.operators.enrich import fill_by_priority, track_sources
 from lodgelink.operators.geo import tag_geohash
 from lodgelink.operators.groups import collect_groups, component_keys, drop_singletons
 from lodgelink.operators.ids import add_row_id
-from lodgelink.operators.pairs import link_edges, oriented_pairs, ordered_pairs, unordered_pairs
+from lodgelink.operators.pairs import link_edges, oriented_pairs, ordered_pairs, pair_inputs, score_candidates
 from lodgelink.operators.rules import DEFAULT_RULES, MatchRules
 from lodgelink.session import fresh_path, materialize
 from lodgelink.sources.sinks import show_groups
@@ -78,13 +78,18 @@ class Resolution:
         else:
             self.rows = prepared.withColumnRenamed(id_col, "id") if id_col != "id" else prepared
 
+    @cached_property
+    def pair_inputs(self) -> DataFrame:
+        """The compact rule inputs of every pairable row, written once and read by both join sides."""
+        return materialize(pair_inputs(self.rows, self.rules), "pair-inputs")
+
     @cached_property
     def pairs(self) -> DataFrame:
         """Unordered candidate pairs scored in both orders (see ``unordered_pairs``)."""
-        return unordered_pairs(self.rows, self.rules)
+        return score_candidates(self.pair_inputs, self.rules)
 
     def ordered(self, detail: bool = False) -> DataFrame:
-        calendar = [c for c in self.rows.columns if c.startswith("nights_") or "/" in c]
+        calendar = calendar_columns(self.rows.columns)
         return ordered_pairs(self.pairs, self.rules, detail=detail, calendar=calendar)
 
     def oriented(self) -> DataFrame:

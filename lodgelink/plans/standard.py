@@ -13,14 +13,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodgelink.functions.text import upper_trim
 from lodgelink.operators import clean as cleaning
+from lodgelink.operators import scrape
 from lodgelink.operators.enrich import fill_by_priority, fill_from
 from lodgelink.operators.geo import tag_geohash
 from lodgelink.operators.ids import add_row_id as number_rows
+from lodgelink.operators.rules import DEFAULT_RULES, MatchRules
+from lodgelink.plans import audits, reports
 from lodgelink.plans.resolve import Resolution, prepare
 from lodgelink.session import fresh_path, materialize
-from lodgelink.sources.sinks import show_groups
-from lodgelink.sources.tables import RentalTables
+from lodgelink.sources.sinks import show_groups, write_side_table, write_url_lists
+from lodgelink.sources.tables import SCRAPE_NULL_TOKEN, RentalTables, apply_null_token
 
 
 def _tables(spark: SparkSession, folder: str) -> RentalTables:
@@ -141,12 +145,7 @@ def score_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 def explain_pair_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Rule outcomes and calendar agreement of every ordered candidate pair."""
-    ordered = _resolution(spark, folder).ordered(detail=True)
-    return ordered.select(
-        "listing_id", "other_listing_id",
-        "bedrooms_match", "bathrooms_match", "capacity_match", "geohash_match", "domain_match",
-        "adr_match", "occupancy_match", "calendar_matches", "score",
-    )
+    return reports.explain_pairs(_resolution(spark, folder))
 
 
 def match_edges(spark: SparkSession, folder: str) -> DataFrame:
@@ -166,7 +165,9 @@ def near_threshold_pairs(spark: SparkSession, folder: str, margin: int = 10) ->
     """Pairs whose better order scores just below the threshold."""
     r = _resolution(spark, folder)
     best = F.greatest("score_ab", "score_ba")
-    near = best.between(r.rules.threshold - margin, r.rules.threshold - 1)
+    # One set-membership test references the score once, which keeps the
+    # pushed-down join condition small.
+    near = best.isin(list(range(r.rules.threshold - margin, r.rules.threshold)))
     return r.oriented().where(near).select("listing_id_a", "listing_id_b", "score_ab", "score_ba")
 
 
@@ -187,13 +188,7 @@ def asymmetric_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 def connected_components(spark: SparkSession, folder: str) -> DataFrame:
     """Each prepared row with a listing id, labelled by its component's least listing id."""
-    r = _resolution(spark, folder)
-    keys = r.component_keys().select("component", F.col("group_key").alias("label"))
-    return (
-        r.labelled.where(F.col("listing_id").isNotNull())
-        .join(keys, "component")
-        .select("listing_id", F.col("label").alias("component"))
-    )
+    return reports.connected_components(_resolution(spark, folder))
 
 
 def collect_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -223,3 +218,203 @@ def preview_groups(spark: SparkSession, folder: str, n: int = 1000) -> DataFrame
     preview = _resolution(spark, folder).groups.orderBy("group_id").limit(n)
     show_groups(preview, n)
     return preview
+
+
+def listing_group_map(spark: SparkSession, folder: str) -> DataFrame:
+    """listing_id to group key and size, written as a table for downstream joins."""
+    return materialize(reports.listing_group_map(_resolution(spark, folder)), "listing-group-map")
+
+
+def resolve_custom_rules(
+    spark: SparkSession,
+    folder: str,
+    weights: dict[str, int] | None = None,
+    tolerances: dict[str, float] | None = None,
+    threshold: int = DEFAULT_RULES.threshold,
+    precision: int = DEFAULT_RULES.geohash_precision,
+    block_on: str = DEFAULT_RULES.block_on,
+    differ_on: str = DEFAULT_RULES.differ_on,
+) -> DataFrame:
+    """The whole resolution with caller-chosen weights, tolerances, threshold, precision and blocking."""
+    rules = MatchRules(threshold=threshold, geohash_precision=precision, block_on=block_on, differ_on=differ_on)
+    rules = rules.with_weights(**(weights or {})).with_tolerances(**(tolerances or {}))
+    stored = materialize(_prepared(spark, folder, precision), "prepared")
+    return materialize(Resolution(stored, rules).groups, "groups")
+
+
+# Reports on the resolution
+
+
+def group_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.group_summary(_resolution(spark, folder))
+
+
+def group_size_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.group_size_histogram(_resolution(spark, folder))
+
+
+def platform_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.platform_overlap(_resolution(spark, folder))
+
+
+def groups_by_zipcode(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.groups_by_zipcode(_resolution(spark, folder))
+
+
+def same_platform_groups(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.same_platform_groups(_resolution(spark, folder))
+
+
+def unmatched_listings(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.unmatched_listings(_resolution(spark, folder))
+
+
+def listing_match_degree(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.listing_match_degree(_resolution(spark, folder))
+
+
+def score_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.score_histogram(_resolution(spark, folder))
+
+
+def rule_hit_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.rule_hit_rates(_resolution(spark, folder))
+
+
+# Audits and profiles
+
+
+def block_size_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.block_size_profile(_prepared(spark, folder))
+
+
+def hot_blocks_top20(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.hot_blocks(audits.block_size_profile(_prepared(spark, folder)), 20)
+
+
+def approx_distinct_listings_per_zipcode(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.approx_distinct_per_block(clean_listings(spark, folder))
+
+
+def listing_key_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Null and repeated listing ids of the export, reported before resolution runs."""
+    return audits.key_audit(scan_listings(spark, folder))
+
+
+def listing_value_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Unreadable listing values, written to a quarantine table."""
+    return materialize(audits.listing_value_quarantine(scan_listings(spark, folder)), "value-quarantine")
+
+
+def fill_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    tracked = prepare(t.listings(), t.homeaway_scrape(), t.booking_scrape(), track=True)
+    return audits.fill_coverage(tracked)
+
+
+def scrape_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return audits.scrape_duplicates({"homeaway_scrape": t.homeaway_scrape(), "booking_scrape": t.booking_scrape()})
+
+
+def geohash_cell_occupancy(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.geohash_cell_occupancy(_prepared(spark, folder))
+
+
+def shared_point_listings(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.shared_points(_prepared(spark, folder), 10)
+
+
+def key_variants(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.key_variants(scan_listings(spark, folder))
+
+
+# Stored pages
+
+
+def _pages(spark: SparkSession, folder: str) -> DataFrame:
+    return _tables(spark, folder).rental_pages()
+
+
+def strip_url_query(spark: SparkSession, folder: str) -> DataFrame:
+    return scrape.strip_url_query(_pages(spark, folder))
+
+
+def extract_page_coordinates(spark: SparkSession, folder: str) -> DataFrame:
+    return scrape.extract_page_coordinates(_pages(spark, folder))
+
+
+def extract_page_state(spark: SparkSession, folder: str) -> DataFrame:
+    return scrape.extract_page_state(_pages(spark, folder))
+
+
+def extract_state_fields(spark: SparkSession, folder: str) -> DataFrame:
+    return scrape.extract_state_fields(scrape.extract_page_state(_pages(spark, folder)))
+
+
+def scrape_booking_coordinates(spark: SparkSession, folder: str) -> DataFrame:
+    """The BOOKING side table from stored pages, written as CSV with a header."""
+    path = fresh_path(spark, "booking-side-table")
+    write_side_table(scrape.scrape_booking_coordinates(_pages(spark, folder)), path)
+    return _read_side_table(spark, path, "listing_id string, lat string, lng string")
+
+
+def scrape_homeaway_attributes(spark: SparkSession, folder: str) -> DataFrame:
+    """The HOMEAWAY side table from stored pages, written as CSV with a header."""
+    path = fresh_path(spark, "homeaway-side-table")
+    write_side_table(scrape.scrape_homeaway_attributes(_pages(spark, folder)), path)
+    schema = "listing_id string, bathrooms string, bedrooms string, lat string, lng string, capacity string"
+    return _read_side_table(spark, path, schema)
+
+
+def _read_side_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    return spark.read.csv(path, header=True, schema=schema, nullValue="null", emptyValue="")
+
+
+def page_extraction_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages the scrapers cannot use, written to a quarantine table."""
+    return materialize(scrape.page_extraction_failures(_pages(spark, folder)), "page-quarantine")
+
+
+def refetch_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return scrape.refetch_changes(_pages(spark, folder))
+
+
+def latest_fetch_attributes(spark: SparkSession, folder: str) -> DataFrame:
+    return scrape.latest_fetch_attributes(_pages(spark, folder))
+
+
+def fill_from_latest_fetch(spark: SparkSession, folder: str) -> DataFrame:
+    """Prepared listings filled from each listing's latest stored fetch."""
+    latest = scrape.latest_fetch_attributes(_pages(spark, folder))
+    homeaway = latest.where(scrape.is_homeaway()).select("listing_id", *scrape.HOMEAWAY_COLUMNS)
+    booking = latest.where(scrape.is_booking()).select("listing_id", "lat", "lng")
+    homeaway = apply_null_token(homeaway, SCRAPE_NULL_TOKEN)
+    booking = apply_null_token(booking, SCRAPE_NULL_TOKEN)
+    return prepare(scan_listings(spark, folder), homeaway, booking)
+
+
+def resolve_from_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Resolution with both fill sources scraped from stored pages; writes both side tables and the groups."""
+    pages = _pages(spark, folder)
+    homeaway = materialize(scrape.scrape_homeaway_attributes(pages), "homeaway-from-pages")
+    booking = materialize(scrape.scrape_booking_coordinates(pages), "booking-from-pages")
+    homeaway = apply_null_token(homeaway, SCRAPE_NULL_TOKEN)
+    booking = apply_null_token(booking, SCRAPE_NULL_TOKEN)
+    stored = materialize(prepare(scan_listings(spark, folder), homeaway, booking), "prepared")
+    return materialize(Resolution(stored).groups, "groups")
+
+
+def urls_by_platform(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct listing URLs per cleaned platform, written as one headerless list per platform."""
+    listings = scan_listings(spark, folder)
+    urls = (
+        listings.where(F.col("listing_id").isNotNull() & F.col("url").isNotNull())
+        .select(upper_trim("platform").alias("platform"), "listing_id", "url")
+        .where(F.col("platform").isNotNull())
+        .distinct()
+    )
+    path = fresh_path(spark, "url-lists")
+    write_url_lists(urls, path)
+    lists = spark.read.csv(path, schema="listing_id string, url string, platform string", header=False)
+    return lists.select("platform", "listing_id", "url")
