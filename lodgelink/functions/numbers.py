@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from lodgelink.functions.text import col_of, trim_control
 
 # Decimal literal with optional exponent, as read for doubles.
-DOUBLE_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+DOUBLE_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Decimal literal without exponent, as read for integers.
-INTEGER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)$"
+INTEGER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 
 LATITUDE_RANGE = (-90.0, 90.0)
 LONGITUDE_RANGE = (-180.0, 180.0)
@@ -39,7 +39,7 @@ def strict_int(c: str | Column) -> Column:
     """
     t = trim_control(col_of(c))
     sign = F.regexp_extract(t, r"^([+-]?)", 1)
-    digits = F.regexp_extract(t, r"^[+-]?(\d*)", 1)
+    digits = F.regexp_extract(t, r"^[+-]?([0-9]*)", 1)
     whole = F.concat(sign, F.when(digits == "", F.lit("0")).otherwise(digits))
     return F.when(t.rlike(INTEGER_PATTERN), whole.try_cast("int"))
 
