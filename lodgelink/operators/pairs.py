@@ -164,15 +164,14 @@ def score_candidates(
     cal_ab: list[Column] = []
     cal_ba: list[Column] = []
     if rules.calendar is not None:
+        # Calendar values are exact integers (longs), for which the tolerance
+        # test is symmetric, so one outcome serves both orders.
         for j in range(len(cal)):
             x, y = a(f"k{j}"), b(f"k{j}")
             out[f"ab_cal{j}"] = holds_within(x, y, rules.calendar.tolerance)
-            out[f"ba_cal{j}"] = holds_within(y, x, rules.calendar.tolerance)
             cal_ab.append(F.when(F.col(f"ab_cal{j}"), 1).otherwise(0))
-            cal_ba.append(F.when(F.col(f"ba_cal{j}"), 1).otherwise(0))
     zero = F.lit(0)
     out["cal_ab"] = _sum(cal_ab, zero)
-    out["cal_ba"] = _sum(cal_ba, zero)
     cal_weight = F.lit(rules.calendar.weight if rules.calendar is not None else 0)
     keep = {
         "id_a": a("id"), "id_b": b("id"),
@@ -181,12 +180,22 @@ def score_candidates(
         "block": a("block"),
     }
     staged = joined.select(*[v.alias(k) for k, v in keep.items()], *[v.alias(k) for k, v in out.items()])
-    return staged.withColumns(
-        {
-            "score_ab": (_sum(score_ab, zero) + F.col("cal_ab") * cal_weight).cast("int"),
-            "score_ba": (_sum(score_ba, zero) + F.col("cal_ba") * cal_weight).cast("int"),
-        }
+    if rules.calendar is not None:
+        staged = staged.withColumns(
+            {"cal_ba": F.col("cal_ab"), **{f"ba_cal{j}": F.col(f"ab_cal{j}") for j in range(len(cal))}}
+        )
+    else:
+        staged = staged.withColumn("cal_ba", F.col("cal_ab"))
+    scores = F.struct(
+        (_sum(score_ab, zero) + F.col("cal_ab") * cal_weight).cast("int").alias("score_ab"),
+        (_sum(score_ba, zero) + F.col("cal_ba") * cal_weight).cast("int").alias("score_ba"),
     )
+    # The two scores leave through a one-row generator. A filter on a score
+    # (links, near misses) then stays above the join: pushed into the join
+    # condition, the whole scoring expression would be evaluated for every
+    # candidate match inside the join loop, which runs an order of magnitude
+    # slower than scoring the joined rows.
+    return staged.select(*staged.columns, F.inline(F.array(scores)))
 
 
 def a(name: str) -> Column:
