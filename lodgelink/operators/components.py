@@ -25,7 +25,7 @@ from lodgelink.session import cut_lineage
 DEFAULT_MAX_ROUNDS = 64
 
 
-def _normalize(edges: DataFrame) -> DataFrame:
+def normalize_edges(edges: DataFrame) -> DataFrame:
     """Edges as (u, v) with u < v, no self loops, no repeats."""
     return (
         edges.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v"))
@@ -40,7 +40,7 @@ def large_star(edges: DataFrame) -> DataFrame:
     smallest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("m", "u").alias("m"))
     larger = both.where(F.col("v") > F.col("u"))
     linked = larger.join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-    return _normalize(linked)
+    return normalize_edges(linked)
 
 
 def small_star(edges: DataFrame) -> DataFrame:
@@ -49,7 +49,7 @@ def small_star(edges: DataFrame) -> DataFrame:
     smallest = down.groupBy("node").agg(F.min("nb").alias("m"))
     neighbours = down.join(smallest, "node").select(F.col("nb").alias("u"), F.col("m").alias("v"))
     itself = smallest.select(F.col("node").alias("u"), F.col("m").alias("v"))
-    return _normalize(neighbours.union(itself))
+    return normalize_edges(neighbours.union(itself))
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
@@ -72,7 +72,7 @@ def component_labels(
     has not reduced to stars after ``max_rounds`` rounds rather than return
     partial labels.
     """
-    current = cut_lineage(_normalize(edges.select(F.col(src).alias("u"), F.col(dst).alias("v"))))
+    current = cut_lineage(normalize_edges(edges.select(F.col(src).alias("u"), F.col(dst).alias("v"))))
     for _ in range(max_rounds + 1):
         if _is_star_forest(current):
             leaves = current.select(F.col("v").alias("vertex"), F.col("u").alias("component"))

@@ -165,9 +165,7 @@ def near_threshold_pairs(spark: SparkSession, folder: str, margin: int = 10) ->
     """Pairs whose better order scores just below the threshold."""
     r = _resolution(spark, folder)
     best = F.greatest("score_ab", "score_ba")
-    # One set-membership test references the score once, which keeps the
-    # pushed-down join condition small.
-    near = best.isin(list(range(r.rules.threshold - margin, r.rules.threshold)))
+    near = (best >= r.rules.threshold - margin) & (best < r.rules.threshold)
     return r.oriented().where(near).select("listing_id_a", "listing_id_b", "score_ab", "score_ba")
 
 
@@ -245,6 +243,11 @@ def resolve_custom_rules(
 # Reports on the resolution
 
 
+def group_bridge_edges(spark: SparkSession, folder: str) -> DataFrame:
+    """Single links whose removal would split a group of listing ids."""
+    return reports.group_bridge_edges(_resolution(spark, folder))
+
+
 def group_summary(spark: SparkSession, folder: str) -> DataFrame:
     return reports.group_summary(_resolution(spark, folder))
 
