@@ -17,6 +17,7 @@ orders in the same pass, since only the tolerance rules depend on the order.
 
 from __future__ import annotations
 
+import itertools
 import re
 
 from pyspark.sql import Column, DataFrame
@@ -28,6 +29,9 @@ from lodgelink.functions.numbers import strict_int
 
 DEFAULT_CELL_ROWS = 2000
 DEFAULT_MAX_SPLIT_BLOCKS = 10000
+# Beyond this many positive-weight equality rules, subsets are not enumerated
+# and pairs needing a minimum score are formed from whole blocks instead.
+MAX_KEYED_RULES = 12
 
 
 def pair_inputs(
@@ -64,23 +68,95 @@ def pair_inputs(
     return rows.where(F.col(rules.block_on).isNotNull() & F.col(rules.differ_on).isNotNull()).select(*cols)
 
 
+def link_subsets(rules: MatchRules, calendar_count: int, min_score: int) -> list[tuple[int, ...]] | None:
+    """Minimal sets of equality rules of which a pair must satisfy one whole set to score ``min_score``.
+
+    Every rule other than a positive-weight equality rule adds at most its
+    positive weight, so a pair reaching ``min_score`` holds equality rules
+    worth at least ``min_score`` minus those maxima; the sets returned are the
+    minimal ones of that worth (indices into ``rules.attributes``). ``None``
+    means no set is needed (every candidate pair can reach the score, or there
+    are too many rules to enumerate); an empty list means no pair can.
+    """
+    others = sum(max(r.weight, 0) for r in rules.attributes if not isinstance(r, Equal))
+    if rules.calendar is not None:
+        others += max(rules.calendar.weight, 0) * calendar_count
+    equal = [(i, r.weight) for i, r in enumerate(rules.attributes) if isinstance(r, Equal) and r.weight > 0]
+    need = min_score - others
+    if need <= 0 or len(equal) > MAX_KEYED_RULES:
+        return None
+    subsets = []
+    for size in range(1, len(equal) + 1):
+        for combo in itertools.combinations(equal, size):
+            total = sum(w for _, w in combo)
+            if total >= need and all(total - w < need for _, w in combo):
+                subsets.append(tuple(i for i, _ in combo))
+    return subsets
+
+
+def keyed_inputs(inputs: DataFrame, subsets: list[tuple[int, ...]]) -> DataFrame:
+    """One copy of each ``pair_inputs`` row per rule set it can satisfy, keyed by block, set and values.
+
+    Adds ``subset`` (the set's position) and ``key`` (a hash of the block,
+    the position and the row's values of the set's rules). A row with a null
+    value in a set never satisfies it and gets no copy for it.
+    """
+    if not subsets:
+        return inputs.where(F.lit(False)).withColumns(
+            {"subset": F.lit(0), "key": F.lit(0).cast("long")}
+        )
+    copies = []
+    for s, rule_set in enumerate(subsets):
+        values = [F.col(f"r{i}") for i in rule_set]
+        present = F.lit(True)
+        for v in values:
+            present = present & v.isNotNull()
+        key = F.xxhash64(F.col("block"), F.lit(s), *values)
+        copies.append(F.when(present, F.struct(F.lit(s).alias("subset"), key.alias("key"))))
+    exploded = inputs.select("*", F.inline(F.array(*copies)))
+    return exploded.where(F.col("subset").isNotNull())
+
+
+def first_set_condition(subsets: list[tuple[int, ...]]) -> Column:
+    """True for a joined pair in the copy of the first rule set whose rules it all satisfies.
+
+    A pair satisfying several sets meets once per set; this keeps one.
+    """
+    agree = {i: holds_equal(a(f"r{i}"), b(f"r{i}")) for rule_set in subsets for i in rule_set}
+    whole = []
+    for rule_set in subsets:
+        held = F.lit(True)
+        for i in rule_set:
+            held = held & agree[i]
+        whole.append(held)
+    condition = F.lit(False)
+    earlier = F.lit(False)
+    for s, held in enumerate(whole):
+        condition = condition | ((a("subset") == F.lit(s)) & held & ~earlier)
+        earlier = earlier | held
+    return condition
+
+
 def split_blocks(
-    inputs: DataFrame, cell_rows: int = DEFAULT_CELL_ROWS, max_split_blocks: int = DEFAULT_MAX_SPLIT_BLOCKS
+    inputs: DataFrame,
+    cell_rows: int = DEFAULT_CELL_ROWS,
+    max_split_blocks: int = DEFAULT_MAX_SPLIT_BLOCKS,
+    key: str = "block",
 ) -> DataFrame:
-    """Number of grid cells per block (1 unless the block is large), joined to each row.
+    """Number of grid cells per join key (1 unless the key has many rows), joined to each row.
 
     The sizes come from a map-side-combined count. Only the largest
-    ``max_split_blocks`` blocks above ``cell_rows`` rows are kept, so the
+    ``max_split_blocks`` keys above ``cell_rows`` rows are kept, so the
     broadcast table has a fixed size bound whatever the data volume.
     """
-    sizes = inputs.groupBy("block").agg(F.count(F.lit(1)).alias("_rows"))
+    sizes = inputs.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
     hot = (
         sizes.where(F.col("_rows") > cell_rows)
-        .orderBy(F.col("_rows").desc(), F.col("block"))
+        .orderBy(F.col("_rows").desc(), F.col(key))
         .limit(max_split_blocks)
-        .select("block", F.ceil(F.col("_rows") / F.lit(cell_rows)).cast("int").alias("_cells"))
+        .select(key, F.ceil(F.col("_rows") / F.lit(cell_rows)).cast("int").alias("_cells"))
     )
-    with_cells = inputs.join(F.broadcast(hot), "block", "left")
+    with_cells = inputs.join(F.broadcast(hot), key, "left")
     cells = F.coalesce(F.col("_cells"), F.lit(1))
     return with_cells.withColumns({"_cells": cells, "_cell": F.pmod(F.xxhash64("id"), cells).cast("int")})
 
@@ -93,6 +169,7 @@ def unordered_pairs(
     cell_rows: int = DEFAULT_CELL_ROWS,
     max_split_blocks: int = DEFAULT_MAX_SPLIT_BLOCKS,
     new_col: str | None = None,
+    min_score: int | None = None,
 ) -> DataFrame:
     """Every candidate pair once (``id_a < id_b``), with rule outcomes in both orders.
 
@@ -106,9 +183,12 @@ def unordered_pairs(
     ``ba_<rule>`` for order-dependent ones, ``ab_cal<j>``/``ba_cal<j>`` per
     calendar column; ``cal_ab``, ``cal_ba`` (calendar points) and
     ``score_ab``, ``score_ba``. Unused columns are pruned by the optimizer.
+
+    With ``min_score``, the result keeps at least every pair whose better
+    order can reach that score (see ``score_candidates``).
     """
     inputs = pair_inputs(rows, rules, id_col, calendar, new_col)
-    return score_candidates(inputs, rules, cell_rows, max_split_blocks)
+    return score_candidates(inputs, rules, cell_rows, max_split_blocks, min_score)
 
 
 def score_candidates(
@@ -116,11 +196,26 @@ def score_candidates(
     rules: MatchRules = DEFAULT_RULES,
     cell_rows: int = DEFAULT_CELL_ROWS,
     max_split_blocks: int = DEFAULT_MAX_SPLIT_BLOCKS,
+    min_score: int | None = None,
 ) -> DataFrame:
-    """Join ``pair_inputs`` rows into scored unordered pairs (see ``unordered_pairs``)."""
+    """Join ``pair_inputs`` rows into scored unordered pairs (see ``unordered_pairs``).
+
+    Without ``min_score``, every candidate pair of every block is formed.
+    With it, only pairs that satisfy one of the ``link_subsets`` rule sets
+    are formed, by joining on a key of the block and that set's values: the
+    result still holds every pair that can reach ``min_score`` (plus some
+    that do not, which a score filter drops), but the join no longer grows
+    with the square of the block size. Links at the threshold need four of
+    the five equality rules under the default preset.
+    """
     new_col = "new" if "new" in inputs.columns else None
     cal = [c for c in inputs.columns if re.fullmatch(r"k\d+", c)]
-    inputs = split_blocks(inputs, cell_rows, max_split_blocks)
+    subsets = link_subsets(rules, len(cal), min_score) if min_score is not None else None
+    join_key = "block"
+    if subsets is not None:
+        inputs = keyed_inputs(inputs, subsets)
+        join_key = "key"
+    inputs = split_blocks(inputs, cell_rows, max_split_blocks, key=join_key)
     fields = [c for c in inputs.columns if c not in ("_cells", "_cell")]
     cell_range = F.sequence(F.lit(0), F.col("_cells") - 1)
     left_rows = inputs.where(F.col("new")) if new_col else inputs
@@ -136,15 +231,21 @@ def score_candidates(
         order_test = (F.col("id_a") != F.col("id_b")) & (~F.col("new_b") | (F.col("id_a") < F.col("id_b")))
     else:
         order_test = F.col("id_a") < F.col("id_b")
-    joined = left.join(
-        right,
+    condition = (
         (F.col("block_a") == F.col("block_b"))
         & (F.col("_lc_a") == F.col("_lc_b"))
         & (F.col("_rc_a") == F.col("_rc_b"))
         & (F.col("differ_a") != F.col("differ_b"))
-        & order_test,
-        "inner",
+        & order_test
     )
+    if subsets is not None:
+        condition = (
+            (F.col("key_a") == F.col("key_b"))
+            & (F.col("subset_a") == F.col("subset_b"))
+            & condition
+            & first_set_condition(subsets)
+        )
+    joined = left.join(right, condition, "inner")
     out: dict[str, Column] = {}
     score_ab: list[Column] = []
     score_ba: list[Column] = []

@@ -88,16 +88,25 @@ class Resolution:
         """Unordered candidate pairs scored in both orders (see ``unordered_pairs``)."""
         return score_candidates(self.pair_inputs, self.rules)
 
-    def ordered(self, detail: bool = False) -> DataFrame:
+    def scoring_at_least(self, min_score: int) -> DataFrame:
+        """Unordered pairs holding every pair whose better order can reach ``min_score``.
+
+        Formed by the keyed join of ``score_candidates``, which skips pairs
+        that cannot reach the score; callers filter on the scores.
+        """
+        return score_candidates(self.pair_inputs, self.rules, min_score=min_score)
+
+    def ordered(self, detail: bool = False, min_score: int | None = None) -> DataFrame:
         calendar = calendar_columns(self.rows.columns)
-        return ordered_pairs(self.pairs, self.rules, detail=detail, calendar=calendar)
+        pairs = self.pairs if min_score is None else self.scoring_at_least(min_score)
+        return ordered_pairs(pairs, self.rules, detail=detail, calendar=calendar)
 
-    def oriented(self) -> DataFrame:
-        return oriented_pairs(self.pairs)
+    def oriented(self, min_score: int | None = None) -> DataFrame:
+        return oriented_pairs(self.pairs if min_score is None else self.scoring_at_least(min_score))
 
     @cached_property
     def edges(self) -> DataFrame:
-        return link_edges(self.pairs, self.rules.threshold)
+        return link_edges(self.scoring_at_least(self.rules.threshold), self.rules.threshold)
 
     @cached_property
     def labelled(self) -> DataFrame:

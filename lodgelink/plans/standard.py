@@ -151,22 +151,26 @@ def explain_pair_scores(spark: SparkSession, folder: str) -> DataFrame:
 def match_edges(spark: SparkSession, folder: str) -> DataFrame:
     """Ordered pairs scoring at least the threshold."""
     r = _resolution(spark, folder)
-    return r.ordered().where(F.col("score") >= r.rules.threshold).select("listing_id", "other_listing_id", "score")
+    t = r.rules.threshold
+    return r.ordered(min_score=t).where(F.col("score") >= t).select("listing_id", "other_listing_id", "score")
 
 
 def linked_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs linked by either order, with both scores."""
     r = _resolution(spark, folder)
     linked = F.greatest("score_ab", "score_ba") >= r.rules.threshold
-    return r.oriented().where(linked).select("listing_id_a", "listing_id_b", "score_ab", "score_ba")
+    return r.oriented(min_score=r.rules.threshold).where(linked).select(
+        "listing_id_a", "listing_id_b", "score_ab", "score_ba"
+    )
 
 
 def near_threshold_pairs(spark: SparkSession, folder: str, margin: int = 10) -> DataFrame:
     """Pairs whose better order scores just below the threshold."""
     r = _resolution(spark, folder)
     best = F.greatest("score_ab", "score_ba")
-    near = (best >= r.rules.threshold - margin) & (best < r.rules.threshold)
-    return r.oriented().where(near).select("listing_id_a", "listing_id_b", "score_ab", "score_ba")
+    low = r.rules.threshold - margin
+    near = (best >= low) & (best < r.rules.threshold)
+    return r.oriented(min_score=low).where(near).select("listing_id_a", "listing_id_b", "score_ab", "score_ba")
 
 
 def asymmetric_pairs(spark: SparkSession, folder: str) -> DataFrame:

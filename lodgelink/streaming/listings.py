@@ -87,7 +87,10 @@ class IncrementalResolution:
         else:
             old_rows = spark.read.parquet(self.rows_path()).where(F.col("batch") < batch_id).drop("batch")
             all_rows = old_rows.withColumn("new", F.lit(False)).unionByName(new_rows.withColumn("new", F.lit(True)))
-        links = link_edges(unordered_pairs(all_rows, self.rules, new_col="new"), self.rules.threshold)
+        links = link_edges(
+            unordered_pairs(all_rows, self.rules, new_col="new", min_score=self.rules.threshold),
+            self.rules.threshold,
+        )
 
         arrivals = new_rows.select("id", "listing_id", F.col("id").alias("component"))
         labels = arrivals if previous is None else previous.unionByName(arrivals)
