@@ -130,3 +130,20 @@ def test_groups_survive_repartitioning(spark):
     shuffled = prepared.repartition(7, F.rand(3))
     two = sorted(tuple(r[0]) for r in Resolution(shuffled).groups.select("members").collect())
     assert one == two
+
+
+def test_match_degree_matches_model(spark, case):
+    folder, rows, pairs = case
+    candidates = Counter()
+    links = Counter()
+    for i, j, sab, sba in pairs:
+        candidates[i] += 1
+        candidates[j] += 1
+        if max(sab, sba) >= DEFAULT_RULES.threshold:
+            links[i] += 1
+            links[j] += 1
+    expected = Counter(
+        (row["listing_id"], row["zipcode"], candidates[k], links[k]) for k, row in enumerate(rows)
+    )
+    got = Counter(tuple(r) for r in standard.listing_match_degree(spark, folder).collect())
+    assert got == expected
