@@ -227,6 +227,12 @@ def score_candidates(
         *[F.col(c).alias(c + "_b") for c in fields],
         F.explode(cell_range).alias("_lc_b"), F.col("_cell").alias("_rc_b"),
     )
+    # The probing side is spread by row id. When the other side is small
+    # enough to be broadcast, the join keeps the probing side's partitions,
+    # and a narrow input table is read as very few of them; spreading it lets
+    # every core score pairs, whatever the skew of the join keys.
+    partitions = int(inputs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left = left.repartition(partitions, "id_a")
     if new_col:
         order_test = (F.col("id_a") != F.col("id_b")) & (~F.col("new_b") | (F.col("id_a") < F.col("id_b")))
     else:
