@@ -104,7 +104,7 @@ def bridge_edges(
     marks = cut_lineage(ends.groupBy("vertex").agg(F.bit_xor("h1").alias("h1"), F.bit_xor("h2").alias("h2")))
 
     found = []
-    below = None  # (vertex, h1, h2): xor of the subtree values of the level below, per parent
+    below = None  # (parent, c1, c2): xor of the subtree values of the level below, per parent
     for level in reversed(levels[1:]):
         own = level.join(marks, "vertex", "left")
         if below is not None:

@@ -168,16 +168,26 @@ def page_extraction_failures(pages: DataFrame) -> DataFrame:
     ``missing_fields`` (any of the five attributes null).
     """
     booking = booking_coordinates()
-    staged = pages.where(is_booking() | is_homeaway()).select(
+    # Extracted values leave through one-row generators, so each is computed
+    # once: otherwise the filter on the reason is pushed below the projection
+    # and repeats every extraction, which overflows the generated code.
+    extracted = pages.where(is_booking() | is_homeaway()).select(
         "page_id", "listing_id", "http_status", "html",
-        state_text("html").alias("_state_text"),
-    ).withColumn("_state", parse_state("_state_text"))
+        F.inline(F.array(F.struct(
+            state_text("html").alias("_state_text"),
+            booking["lat"].alias("_lat"),
+            booking["lng"].alias("_lng"),
+        ))),
+    )
+    parsed = extracted.select("*", F.inline(F.array(F.struct(parse_state("_state_text").alias("_state")))))
     home = [json_leaf_text("_state", HOMEAWAY_STATE_PATHS[c]) for c in HOMEAWAY_COLUMNS]
     any_missing = F.lit(False)
     for value in home:
         any_missing = any_missing | value.isNull()
+    staged = parsed.select("*", F.inline(F.array(F.struct(any_missing.alias("_missing")))))
     no_body = F.col("html").isNull() | (F.col("html") == "")
-    lat, lng = booking["lat"], booking["lng"]
+    lat, lng = F.col("_lat"), F.col("_lng")
+    any_missing = F.col("_missing")
     reason = (
         F.when(no_body, "no_body")
         .when(is_booking() & (lat.isNull() | lng.isNull()), "no_marker")
