@@ -158,3 +158,47 @@ def test_latest_fetch_is_one_row_per_listing(spark):
                 best[p["listing_id"]] = key
     got = {r["listing_id"]: r["page_id"] for r in latest.collect()}
     assert got == {k: v[1] for k, v in best.items()}
+
+
+def py_valid_json(state):
+    try:
+        json.loads(state, parse_constant=lambda s: 1 / 0)
+    except (ValueError, ZeroDivisionError):
+        return False
+    return True
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_failure_reasons_match_plain_python(spark, name):
+    import model
+
+    folder = data_folder(name)
+    expected = {}
+    for p in pq.read_table(f"{folder}/rental_pages.parquet").to_pylist():
+        html, lid = p["html"], p["listing_id"]
+        if not lid.startswith(("BOO", "HOM")):
+            continue
+        reason = None
+        if not html:
+            reason = "no_body"
+        elif lid.startswith("BOO"):
+            lat, lng = py_assigned(html, "b_map_center_latitude"), py_assigned(html, "b_map_center_longitude")
+            if lat is None or lng is None:
+                reason = "no_marker"
+            elif model.coordinate(lat, 90) is None or model.coordinate(lng, 180) is None:
+                reason = "bad_value"
+        else:
+            state = py_state(html)
+            if state is None:
+                reason = "no_state"
+            elif not py_valid_json(state):
+                reason = "bad_json"
+            elif any(v is None for v in py_fields(state).values()):
+                reason = "missing_fields"
+        if reason is not None:
+            expected[p["page_id"]] = (lid, p["http_status"], reason)
+    got = {
+        r["page_id"]: (r["listing_id"], r["http_status"], r["reason"])
+        for r in standard.page_extraction_failures(spark, folder).collect()
+    }
+    assert got == expected
