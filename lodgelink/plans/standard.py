@@ -324,6 +324,11 @@ def scrape_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return audits.scrape_duplicates({"homeaway_scrape": t.homeaway_scrape(), "booking_scrape": t.booking_scrape()})
 
 
+def blocking_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Geohash cells split across zipcodes, with the cross-platform pairs zipcode blocking skips."""
+    return audits.blocking_gaps(_prepared(spark, folder))
+
+
 def geohash_cell_occupancy(spark: SparkSession, folder: str) -> DataFrame:
     return audits.geohash_cell_occupancy(_prepared(spark, folder))
 

@@ -147,3 +147,28 @@ def test_match_degree_matches_model(spark, case):
     )
     got = Counter(tuple(r) for r in standard.listing_match_degree(spark, folder).collect())
     assert got == expected
+
+
+def test_blocking_gaps_match_brute_force(spark, case):
+    folder, rows, _ = case
+    usable = [r for r in rows if r["geoHash"] is not None and r["zipcode"] is not None and r["platform"] is not None]
+    cells = {}
+    for a in usable:
+        for b in usable:
+            if a["geoHash"] == b["geoHash"] and a["platform"] != b["platform"]:
+                entry = cells.setdefault(a["geoHash"], [0, 0])
+                entry[0] += 1
+                entry[1] += a["zipcode"] != b["zipcode"]
+    expected = {}
+    for cell, (pairs, unblocked) in cells.items():
+        members = [r for r in usable if r["geoHash"] == cell]
+        zips = {r["zipcode"] for r in members}
+        if len(zips) >= 2:
+            expected[cell] = (len(members), len(zips), pairs, unblocked)
+    for cell in {r["geoHash"] for r in usable} - set(cells):
+        members = [r for r in usable if r["geoHash"] == cell]
+        zips = {r["zipcode"] for r in members}
+        if len(zips) >= 2:
+            expected[cell] = (len(members), len(zips), 0, 0)
+    got = {r["geohash"]: tuple(r)[1:] for r in standard.blocking_gaps(spark, folder).collect()}
+    assert got == expected
