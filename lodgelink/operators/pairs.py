@@ -13,6 +13,14 @@ broadcast, and any block beyond that bound still pairs correctly as one cell.
 
 Each unordered pair is joined once (first id smaller) and scored in both
 orders in the same pass, since only the tolerance rules depend on the order.
+
+Jobs that only need pairs able to reach a score (the links at the threshold,
+near misses) join on finer keys instead of whole blocks: a pair can only reach
+the score if it satisfies every rule of some minimal set of equality rules
+(``link_subsets``), so rows are keyed by block, set and the set's values, and
+each pair is kept in the first set it satisfies. This is exact, and the work
+grows with the rows sharing such a key rather than with the square of the
+block.
 """
 
 from __future__ import annotations
