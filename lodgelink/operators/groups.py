@@ -33,3 +33,61 @@ def component_keys(labelled: DataFrame, component: str = "component", member: st
     return labelled.groupBy(component).agg(
         F.min(member).alias("group_key"), F.count_distinct(member).alias("group_size")
     )
+
+
+def _memberships(groups: DataFrame, side: str) -> DataFrame:
+    """(listing_id, <side>_key, <side>_size) for every member of every group."""
+    return groups.select(
+        F.explode("members").alias("listing_id"),
+        F.array_min("members").alias(f"{side}_key"),
+        F.size("members").cast("long").alias(f"{side}_size"),
+    ).distinct()
+
+
+def group_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """How listings moved between two groupings, each given as ``group_id, members`` rows.
+
+    One row per pair of a before group and an after group sharing listings,
+    plus a row per group for its listings that are grouped on one side only
+    (the other key null). Groups are named by their least member. Columns:
+    before_key, after_key, listings (listing ids in both), before_size,
+    after_size, change:
+
+    - ``unchanged``: the two groups have exactly the same members;
+    - ``newly_grouped`` / ``ungrouped``: listings grouped only after / before;
+    - ``split``: the before group's listings went to several places (groups,
+      or no group) while the after group drew only from it;
+    - ``merged``: the after group drew from several places while the before
+      group went only to it;
+    - ``regrouped``: both.
+
+    Everything is a join on listing id and grouped counts; no group is
+    gathered.
+    """
+    moves = _memberships(before, "before").join(_memberships(after, "after"), "listing_id", "full")
+    cells = moves.groupBy("before_key", "after_key").agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.max("before_size").alias("before_size"),
+        F.max("after_size").alias("after_size"),
+    )
+    fan_out = cells.where(F.col("before_key").isNotNull()).groupBy("before_key").agg(
+        F.count(F.lit(1)).alias("_destinations")
+    )
+    fan_in = cells.where(F.col("after_key").isNotNull()).groupBy("after_key").agg(
+        F.count(F.lit(1)).alias("_sources")
+    )
+    rated = cells.join(fan_out, "before_key", "left").join(fan_in, "after_key", "left")
+    spreads = F.col("_destinations") > 1
+    draws = F.col("_sources") > 1
+    change = (
+        F.when(F.col("before_key").isNull(), "newly_grouped")
+        .when(F.col("after_key").isNull(), "ungrouped")
+        .when(~spreads & ~draws, "unchanged")
+        .when(spreads & ~draws, "split")
+        .when(~spreads & draws, "merged")
+        .otherwise("regrouped")
+    )
+    return rated.select(
+        "before_key", "after_key", F.col("listings").cast("long").alias("listings"),
+        "before_size", "after_size", change.alias("change"),
+    )

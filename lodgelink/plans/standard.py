@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from lodgelink.functions.text import upper_trim
 from lodgelink.operators import clean as cleaning
+from lodgelink.operators import groups as grouping
 from lodgelink.operators import scrape
 from lodgelink.operators.enrich import fill_by_priority, fill_from
 from lodgelink.operators.geo import tag_geohash
@@ -406,15 +407,26 @@ def fill_from_latest_fetch(spark: SparkSession, folder: str) -> DataFrame:
     return prepare(scan_listings(spark, folder), homeaway, booking)
 
 
-def resolve_from_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Resolution with both fill sources scraped from stored pages; writes both side tables and the groups."""
+def _page_groups(spark: SparkSession, folder: str) -> DataFrame:
     pages = _pages(spark, folder)
     homeaway = materialize(scrape.scrape_homeaway_attributes(pages), "homeaway-from-pages")
     booking = materialize(scrape.scrape_booking_coordinates(pages), "booking-from-pages")
     homeaway = apply_null_token(homeaway, SCRAPE_NULL_TOKEN)
     booking = apply_null_token(booking, SCRAPE_NULL_TOKEN)
     stored = materialize(prepare(scan_listings(spark, folder), homeaway, booking), "prepared")
-    return materialize(Resolution(stored).groups, "groups")
+    return Resolution(stored).groups
+
+
+def resolve_from_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Resolution with both fill sources scraped from stored pages; writes both side tables and the groups."""
+    return materialize(_page_groups(spark, folder), "groups")
+
+
+def group_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """How groups change when the fill sources are scraped from stored pages instead of the scrape tables."""
+    before = materialize(_resolution(spark, folder).groups, "groups")
+    after = materialize(_page_groups(spark, folder), "groups")
+    return grouping.group_changes(before, after)
 
 
 def urls_by_platform(spark: SparkSession, folder: str) -> DataFrame:
