@@ -16,7 +16,8 @@ PLANS = os.path.dirname(standard.__file__)
 
 def duck_rows(folder, sql_file):
     con = duckdb.connect()
-    con.execute(f"CREATE VIEW listings AS SELECT * FROM read_parquet('{folder}/listings.parquet')")
+    for table in ("listings", "homeaway_scrape", "booking_scrape"):
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{folder}/{table}.parquet')")
     with open(os.path.join(PLANS, sql_file), encoding="utf-8") as f:
         result = con.execute(f.read())
     names = [d[0] for d in result.description]
@@ -26,8 +27,13 @@ def duck_rows(folder, sql_file):
 @pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
 @pytest.mark.parametrize(
     "job, sql_file",
-    [(standard.scan_listings, "listings_with_null_token.sql"), (standard.select_calendar, "listing_calendar.sql")],
-    ids=["scan_listings", "select_calendar"],
+    [
+        (standard.scan_listings, "listings_with_null_token.sql"),
+        (standard.select_calendar, "listing_calendar.sql"),
+        (standard.listing_key_audit, "listing_key_audit.sql"),
+        (standard.scrape_duplicates, "scrape_duplicates.sql"),
+    ],
+    ids=["scan_listings", "select_calendar", "listing_key_audit", "scrape_duplicates"],
 )
 def test_job_equals_sql(spark, folder_name, job, sql_file):
     folder = data_folder(folder_name)
