@@ -32,8 +32,11 @@ def duck_rows(folder, sql_file):
         (standard.select_calendar, "listing_calendar.sql"),
         (standard.listing_key_audit, "listing_key_audit.sql"),
         (standard.scrape_duplicates, "scrape_duplicates.sql"),
+        (standard.block_size_profile, "block_size_profile.sql"),
+        (standard.hot_blocks_top20, "hot_blocks_top20.sql"),
     ],
-    ids=["scan_listings", "select_calendar", "listing_key_audit", "scrape_duplicates"],
+    ids=["scan_listings", "select_calendar", "listing_key_audit", "scrape_duplicates", "block_size_profile",
+         "hot_blocks_top20"],
 )
 def test_job_equals_sql(spark, folder_name, job, sql_file):
     folder = data_folder(folder_name)
