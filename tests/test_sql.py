@@ -21,7 +21,11 @@ def duck_rows(folder, sql_file):
     with open(os.path.join(PLANS, sql_file), encoding="utf-8") as f:
         result = con.execute(f.read())
     names = [d[0] for d in result.description]
-    return names, Counter(tuple(r) for r in result.fetchall())
+    return names, Counter(hashable(r) for r in result.fetchall())
+
+
+def hashable(row):
+    return tuple(tuple(v) if isinstance(v, list) else v for v in row)
 
 
 @pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
@@ -34,13 +38,15 @@ def duck_rows(folder, sql_file):
         (standard.scrape_duplicates, "scrape_duplicates.sql"),
         (standard.block_size_profile, "block_size_profile.sql"),
         (standard.hot_blocks_top20, "hot_blocks_top20.sql"),
+        (standard.normalize_keys, "normalized_keys.sql"),
+        (standard.key_variants, "key_variants.sql"),
     ],
     ids=["scan_listings", "select_calendar", "listing_key_audit", "scrape_duplicates", "block_size_profile",
-         "hot_blocks_top20"],
+         "hot_blocks_top20", "normalize_keys", "key_variants"],
 )
 def test_job_equals_sql(spark, folder_name, job, sql_file):
     folder = data_folder(folder_name)
     names, expected = duck_rows(folder, sql_file)
     got = job(spark, folder)
     assert got.columns == names
-    assert Counter(tuple(r) for r in got.collect()) == expected
+    assert Counter(hashable(r) for r in got.collect()) == expected
