@@ -438,7 +438,6 @@ def urls_by_platform(spark: SparkSession, folder: str) -> DataFrame:
         .where(F.col("platform").isNotNull())
         .distinct()
     )
-    path = fresh_path(spark, "url-lists")
-    write_url_lists(urls, path)
-    lists = spark.read.csv(path, schema="listing_id string, url string, platform string", header=False)
-    return lists.select("platform", "listing_id", "url")
+    urls = materialize(urls, "url-list-rows")
+    write_url_lists(urls, fresh_path(spark, "url-lists"))
+    return urls

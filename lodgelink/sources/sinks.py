@@ -11,19 +11,28 @@ def write_side_table(df: DataFrame, path: str, mode: str = "append") -> None:
 
     Appending adds new part files, each starting with its own header, so no
     header line ever lands inside a file and a header-aware reader sees only
-    data rows. Missing values are written as ``null``, as the scrapers print them.
+    data rows. Missing values are written as ``null``, as the scrapers print them;
+    other values are written as they are, white space included.
     """
-    df.write.mode(mode).csv(path, header=True, nullValue="null", emptyValue="")
+    df.write.mode(mode).csv(
+        path, header=True, nullValue="null", emptyValue="",
+        ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
+    )
 
 
 def write_url_lists(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """One folder per platform (``platform=<name>``) of headerless ``listing_id,url`` lines."""
+    """One folder per platform (``platform=<name>``) of headerless ``listing_id,url`` lines.
+
+    Values are written as stored: the CSV writer's default trimming of
+    leading and trailing white space is switched off, and values holding a
+    separator, quote or line break are quoted.
+    """
     (
         df.select("platform", "listing_id", "url")
         .repartition("platform")
         .write.mode(mode)
         .partitionBy("platform")
-        .csv(path, header=False)
+        .csv(path, header=False, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     )
 
 

@@ -74,9 +74,12 @@ def read_pages(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
 
 
 def read_url_list(spark: SparkSession, path: str) -> DataFrame:
-    """A headerless ``listing_id,url`` list, as the page scrapers take it."""
+    """A headerless ``listing_id,url`` list, as the page scrapers take it, values as written."""
     spark.conf.set("spark.sql.csv.parser.columnPruning.enabled", "false")
-    return spark.read.csv(path, schema="listing_id string, url string", header=False)
+    return spark.read.csv(
+        path, schema="listing_id string, url string", header=False, multiLine=True,
+        ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
+    )
 
 
 class RentalTables:

@@ -16,7 +16,7 @@ PLANS = os.path.dirname(standard.__file__)
 
 def duck_rows(folder, sql_file):
     con = duckdb.connect()
-    for table in ("listings", "homeaway_scrape", "booking_scrape"):
+    for table in ("listings", "homeaway_scrape", "booking_scrape", "rental_pages"):
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{folder}/{table}.parquet')")
     with open(os.path.join(PLANS, sql_file), encoding="utf-8") as f:
         result = con.execute(f.read())
@@ -40,9 +40,13 @@ def hashable(row):
         (standard.hot_blocks_top20, "hot_blocks_top20.sql"),
         (standard.normalize_keys, "normalized_keys.sql"),
         (standard.key_variants, "key_variants.sql"),
+        (standard.trim_columns, "trimmed_columns.sql"),
+        (standard.urls_by_platform, "urls_by_platform.sql"),
+        (standard.strip_url_query, "fetch_urls.sql"),
     ],
     ids=["scan_listings", "select_calendar", "listing_key_audit", "scrape_duplicates", "block_size_profile",
-         "hot_blocks_top20", "normalize_keys", "key_variants"],
+         "hot_blocks_top20", "normalize_keys", "key_variants", "trim_columns", "urls_by_platform",
+         "strip_url_query"],
 )
 def test_job_equals_sql(spark, folder_name, job, sql_file):
     folder = data_folder(folder_name)
@@ -50,3 +54,22 @@ def test_job_equals_sql(spark, folder_name, job, sql_file):
     got = job(spark, folder)
     assert got.columns == names
     assert Counter(hashable(r) for r in got.collect()) == expected
+
+
+def test_url_lists_round_trip(spark, tmp_path):
+    from lodgelink.sources.sinks import write_url_lists
+    from lodgelink.sources.tables import read_url_list
+
+    # Made-up ids and URLs with padding, separators, quotes and line breaks.
+    rows = [
+        ("BOOKING", " BOO1/100 ", " https://b.example/1 "),
+        ("BOOKING", "BOO2/200", "https://b.example/2?src=a,b"),
+        ("HOMEAWAY", "HOM1.2.3", 'https://h.example/"q"?unit=3\n'),
+        ("HOMEAWAY", "HOM4.5.6", "\thttps://h.example/4"),
+    ]
+    df = spark.createDataFrame(rows, "platform string, listing_id string, url string")
+    path = str(tmp_path / "lists")
+    write_url_lists(df, path)
+    for platform in ("BOOKING", "HOMEAWAY"):
+        got = {tuple(r) for r in read_url_list(spark, f"{path}/platform={platform}").collect()}
+        assert got == {(lid, url) for p, lid, url in rows if p == platform}
