@@ -43,10 +43,11 @@ def hashable(row):
         (standard.trim_columns, "trimmed_columns.sql"),
         (standard.urls_by_platform, "urls_by_platform.sql"),
         (standard.strip_url_query, "fetch_urls.sql"),
+        (standard.validate_coordinates, "validated_coordinates.sql"),
     ],
     ids=["scan_listings", "select_calendar", "listing_key_audit", "scrape_duplicates", "block_size_profile",
          "hot_blocks_top20", "normalize_keys", "key_variants", "trim_columns", "urls_by_platform",
-         "strip_url_query"],
+         "strip_url_query", "validate_coordinates"],
 )
 def test_job_equals_sql(spark, folder_name, job, sql_file):
     folder = data_folder(folder_name)
