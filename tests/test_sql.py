@@ -44,10 +44,14 @@ def hashable(row):
         (standard.urls_by_platform, "urls_by_platform.sql"),
         (standard.strip_url_query, "fetch_urls.sql"),
         (standard.validate_coordinates, "validated_coordinates.sql"),
+        (standard.clean_listings, "cleaned_listings.sql"),
+        (standard.clean_homeaway_scrape, "cleaned_homeaway_scrape.sql"),
+        (standard.clean_booking_scrape, "cleaned_booking_scrape.sql"),
     ],
     ids=["scan_listings", "select_calendar", "listing_key_audit", "scrape_duplicates", "block_size_profile",
          "hot_blocks_top20", "normalize_keys", "key_variants", "trim_columns", "urls_by_platform",
-         "strip_url_query", "validate_coordinates"],
+         "strip_url_query", "validate_coordinates", "clean_listings", "clean_homeaway_scrape",
+         "clean_booking_scrape"],
 )
 def test_job_equals_sql(spark, folder_name, job, sql_file):
     folder = data_folder(folder_name)
