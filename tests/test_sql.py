@@ -50,11 +50,14 @@ def hashable(row):
         (standard.fill_from_homeaway, "filled_from_homeaway.sql"),
         (standard.fill_by_priority_job, "filled_by_priority.sql"),
         (standard.calendar_as_array, "calendar_arrays.sql"),
+        (standard.scan_homeaway_scrape, "raw_homeaway_scrape.sql"),
+        (standard.scan_booking_scrape, "raw_booking_scrape.sql"),
     ],
     ids=["scan_listings", "select_calendar", "listing_key_audit", "scrape_duplicates", "block_size_profile",
          "hot_blocks_top20", "normalize_keys", "key_variants", "trim_columns", "urls_by_platform",
          "strip_url_query", "validate_coordinates", "clean_listings", "clean_homeaway_scrape",
-         "clean_booking_scrape", "fill_from_homeaway", "fill_by_priority", "calendar_as_array"],
+         "clean_booking_scrape", "fill_from_homeaway", "fill_by_priority", "calendar_as_array",
+         "scan_homeaway_scrape", "scan_booking_scrape"],
 )
 def test_job_equals_sql(spark, folder_name, job, sql_file):
     folder = data_folder(folder_name)
