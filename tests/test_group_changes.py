@@ -74,3 +74,14 @@ def test_random_groupings(spark):
 
     before, after = grouping(), grouping()
     assert run(spark, before, after) == py_changes(before, after)
+
+
+def test_changes_on_tables(spark):
+    from conftest import data_folder
+    from lodgelink.plans import standard
+
+    folder = data_folder("sf0.001")
+    before = [list(r["members"]) for r in standard.resolve_groups(spark, folder).collect()]
+    after = [list(r["members"]) for r in standard.resolve_from_pages(spark, folder).collect()]
+    got = {tuple(r) for r in standard.group_changes(spark, folder).collect()}
+    assert got == py_changes(before, after)
