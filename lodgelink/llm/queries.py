@@ -5,16 +5,41 @@ Every job takes (spark, folder) and reads the whole table it names.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgelink.llm import line_dedup, sharding
+from lodgelink.llm import byte_bpe, line_dedup, secret_scan, sharding, token_counts
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def tokenizer_file(name: str) -> str:
+    """Path of a tokenizer file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def scan_for_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: counts by pattern, and all spans as kind:start:end."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    found = secret_scan.scan_documents(documents, keep_text=False)
+
+    def count(kind: str):
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    fixed = F.filter("secrets", lambda s: s["kind"] != "literal")
+    return found.select(
+        "doc_id", count("assign"), count("access"), count("hex"),
+        F.sha2(listed(fixed), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"),
+    )
+
+
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents over 24 shards of equal row counts; the law column names that guarantee."""
     placed = sharding.document_shards(read_table(spark, folder, "documents"), shards=24)
@@ -28,3 +53,23 @@ def drop_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without lines that an earlier document holds, as line counts and a digest of the kept text."""
     kept = line_dedup.drop_repeated_lines(read_table(spark, folder, "documents"))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text"), 256).alias("kept_sha256"))
+
+
+def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Byte-level BPE ids of every document and the text decoded from them, as digests."""
+    ranks = byte_bpe.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    decoded = byte_bpe.decode_ids(byte_bpe.encode_texts(documents, ranks, keep_text=False), ranks)
+    return decoded.select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("token_ids", " "), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def count_document_tokens(spark: SparkSession, folder: str, limit: int = 512) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a context of ``limit`` tokens."""
+    with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as file:
+        tokenizer = file.read()
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    counted = token_counts.count_tokens(documents, tokenizer, keep_text=False)
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
