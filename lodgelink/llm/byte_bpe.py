@@ -37,43 +37,40 @@ def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     """The token ids of one pre-token."""
     if piece in ranks:
         return [ranks[piece]]
-    n = len(piece)
-    leaves = 1 << max(1, (n - 1).bit_length())
-    none = len(ranks) * leaves * 4
-    following, previous = list(range(1, n + 1)), list(range(-1, n - 1))
+    n, rank_of = len(piece), ranks.get
+    leaves = 1 << (n - 1).bit_length()
+    none = (len(ranks) << 8) * leaves
+    following, previous = list(range(1, n + 1)), list(range(-1, n))
     # A leaf is rank * leaves + position: its minimum is the lowest rank, leftmost first.
-    lowest = [none] * (2 * leaves)
-    for i in range(n - 1):
-        rank = ranks.get(piece[i : i + 2])
-        if rank is not None:
-            lowest[leaves + i] = rank * leaves + i
+    pairs = [rank_of(piece[i : i + 2]) for i in range(n - 1)]
+    lowest = [none] * leaves
+    lowest += [none if rank is None else rank * leaves + i for i, rank in enumerate(pairs)]
+    lowest += [none] * (leaves - n + 1)
     for node in range(leaves - 1, 0, -1):
-        lowest[node] = min(lowest[2 * node], lowest[2 * node + 1])
-
-    def update(start: int, end: int) -> None:
-        """The part at ``start`` now pairs up to ``end`` (0: with nothing)."""
-        rank = ranks.get(piece[start:end]) if end else None
-        node = leaves + start
-        lowest[node] = none if rank is None else rank * leaves + start
-        while node > 1:
-            node >>= 1
-            value = min(lowest[2 * node], lowest[2 * node + 1])
-            if lowest[node] == value:
-                break
-            lowest[node] = value
+        left, right = lowest[2 * node], lowest[2 * node + 1]
+        lowest[node] = left if left < right else right
 
     while lowest[1] < none:
         start = lowest[1] & (leaves - 1)
         middle = following[start]
         end = following[start] = following[middle]
-        update(middle, 0)
-        if end < n:
-            previous[end] = start
-            update(start, following[end])
-        else:
-            update(start, 0)
-        if previous[start] >= 0:
-            update(previous[start], end)
+        before = previous[start]
+        previous[end] = start
+        # The merged part gets new pairs with both neighbours; the right part is gone.
+        changed = [(start, rank_of(piece[start : following[end]]) if end < n else None), (middle, None)]
+        if before >= 0:
+            changed.append((before, rank_of(piece[before:end])))
+        for at, rank in changed:
+            node = leaves + at
+            lowest[node] = none if rank is None else rank * leaves + at
+            while node > 1:
+                node >>= 1
+                left, right = lowest[2 * node], lowest[2 * node + 1]
+                if right < left:
+                    left = right
+                if lowest[node] == left:
+                    break
+                lowest[node] = left
     ids, start = [], 0
     while start < n:
         ids.append(ranks[piece[start : following[start]]])
