@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgelink.llm import byte_bpe, line_dedup, secret_scan, sharding, token_counts
+from lodgelink.llm import byte_bpe, line_dedup, ngram_join, secret_scan, sharding, source_mixing, token_counts
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -55,6 +55,17 @@ def drop_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text"), 256).alias("kept_sha256"))
 
 
+def mix_document_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's block and the block's slot in a mix that raises small sources."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "source", "text")
+    return source_mixing.mix_sources(documents).select("doc_id", "source", "block", "mix_slot")
+
+
+def group_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Components of documents that share at least 80 % of their five-word shingles."""
+    return ngram_join.similar_groups(read_table(spark, folder, "documents"))
+
+
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Byte-level BPE ids of every document and the text decoded from them, as digests."""
     ranks = byte_bpe.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))
