@@ -33,8 +33,8 @@ from lodgelink.llm.word_hashes import mix, shingle_sets, text_slices
 from lodgelink.operators.components import component_labels
 from lodgelink.session import materialize
 
-SKETCH_BITS = 22
-SKETCH_BLOCK = 4096
+SKETCH_BITS = 24
+SKETCH_BLOCK = 1 << 14
 #: Cost of a probe against a merge step in DivideSkip's choice of the long lists.
 PROBE_COST = 0.0085
 #: Shingles that one search task holds; larger groups are split into blocks.
@@ -42,37 +42,37 @@ BLOCK_SHINGLES = 2_000_000
 SET_KEY = ["set_a", "set_b"]
 
 
+def shingle_cells(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)
+
+
 def count_shingles(documents: DataFrame, size: int) -> np.ndarray:
-    """How often shingles occur, by the leading bits of their hashes (2**22 counters)."""
+    """How common shingles are, by the leading bits of their hashes, in steps of 9 % (2**24 bytes)."""
+
+    def blocks(rows: dict) -> pa.RecordBatch:
+        packed = [zlib.compress(np.ascontiguousarray(counts), 1) for counts in rows.values()]
+        return pa.RecordBatch.from_arrays([pa.array(rows, pa.int32()), pa.array(packed, pa.binary())], ["block", "counts"])
 
     def count(batches):
-        total = np.zeros(1 << SKETCH_BITS, np.int64)
+        total = np.zeros(1 << SKETCH_BITS, np.uint32)
         for batch in batches:
             for texts in text_slices(batch.column(0)):
-                found = shingle_sets(texts, size)
-                cells = (np.concatenate(found) >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)
-                total += np.bincount(cells, minlength=len(total))
-        yield packed(enumerate(total.reshape(-1, SKETCH_BLOCK)))
+                np.add.at(total, shingle_cells(np.concatenate(shingle_sets(texts, size))), 1)
+        yield blocks(dict(enumerate(total.reshape(-1, SKETCH_BLOCK))))
 
     def add(batches):
         totals = {}
         for batch in batches:
             for block, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                totals[block] = totals.get(block, 0) + np.frombuffer(zlib.decompress(counts), np.int64)
-        yield packed(totals.items())
-
-    def packed(blocks):
-        rows = [(block, zlib.compress(np.ascontiguousarray(counts, np.int64), 1)) for block, counts in blocks]
-        return pa.RecordBatch.from_arrays(
-            [pa.array([r[0] for r in rows], pa.int32()), pa.array([r[1] for r in rows], pa.binary())], ["block", "counts"]
-        )
+                totals[block] = totals.get(block, np.int64(0)) + np.frombuffer(zlib.decompress(counts), np.uint32)
+        yield blocks({block: np.minimum(8 * np.log2(n + 1), 255).astype(np.uint8) for block, n in totals.items()})
 
     kind = "block int, counts binary"
     parts = documents.select("text").mapInArrow(count, kind).repartition("block").mapInArrow(add, kind)
-    total = np.zeros((1 << SKETCH_BITS) // SKETCH_BLOCK * SKETCH_BLOCK, np.int64).reshape(-1, SKETCH_BLOCK)
+    total = np.zeros((1 << SKETCH_BITS) // SKETCH_BLOCK * SKETCH_BLOCK, np.uint8).reshape(-1, SKETCH_BLOCK)
     for row in parts.collect():
-        total[row["block"]] = np.frombuffer(zlib.decompress(row["counts"]), np.int64)
-    return np.minimum(total.ravel(), 2**32 - 1).astype(np.uint32)
+        total[row["block"]] = np.frombuffer(zlib.decompress(row["counts"]), np.uint8)
+    return total.ravel()
 
 
 def set_keys(shingles: np.ndarray) -> tuple[int, int]:
@@ -86,31 +86,45 @@ def needed_overlap(n: int, percent: int) -> int:
     return -(-n * percent // 100)
 
 
-def with_shingles(documents: DataFrame, size: int, percent: int, counts: np.ndarray | None) -> DataFrame:
-    """``documents`` with set size, set key and shingles: the rarest that decide, or all without ``counts``."""
+def with_set_keys(documents: DataFrame, size: int) -> DataFrame:
+    """``documents`` with the size and key of each shingle set."""
+
+    def make():
+        def compute(column: pa.Array) -> list:
+            sets = [own for texts in text_slices(column) for own in shingle_sets(texts, size)]
+            keys = [set_keys(own) if len(own) else (None, None) for own in sets]
+            return [[len(own) for own in sets], [a for a, _ in keys], [b for _, b in keys]]
+
+        return compute
+
+    long = T.LongType()
+    fields = [("n_shingles", long), ("set_a", long), ("set_b", long)]
+    return with_text_columns(documents, fields, make, keep_column=False)
+
+
+def with_shingles(documents: DataFrame, size: int, percent: int = 100, counts: np.ndarray | None = None) -> DataFrame:
+    """``documents`` with set key and sorted shingles: all, or with ``counts`` the rarest that decide."""
     shared = documents.sparkSession.sparkContext.broadcast(counts) if counts is not None else None
 
     def make():
         def compute(column: pa.Array) -> list:
-            sizes, keys_a, keys_b, lists = [], [], [], []
+            keys, lists = [], []
             for texts in text_slices(column):
                 for own in shingle_sets(texts, size):
-                    a, b = set_keys(own) if len(own) else (None, None)
-                    sizes.append(len(own))
-                    keys_a.append(a)
-                    keys_b.append(b)
+                    keys.append(set_keys(own) if len(own) else (None, None))
                     if shared is not None and len(own):
-                        rarity = np.argsort(shared.value[own >> np.uint64(64 - SKETCH_BITS)], kind="stable")
+                        rarity = np.argsort(shared.value[shingle_cells(own)], kind="stable")
                         own = own[rarity[: len(own) - needed_overlap(len(own), percent) + 1]]
                     lists.append(own.view(np.int64))
             offsets = np.zeros(len(lists) + 1, np.int32)
             np.cumsum([len(own) for own in lists], out=offsets[1:])
-            return [sizes, keys_a, keys_b, pa.ListArray.from_arrays(offsets, np.concatenate(lists))]
+            lists = pa.ListArray.from_arrays(offsets, np.concatenate(lists))
+            return [[a for a, _ in keys], [b for _, b in keys], lists]
 
         return compute
 
     long = T.LongType()
-    fields = [("n_shingles", long), ("set_a", long), ("set_b", long), ("shingles", T.ArrayType(long))]
+    fields = [("set_a", long), ("set_b", long), ("shingles", T.ArrayType(long))]
     return with_text_columns(documents, fields, make, keep_column=False)
 
 
@@ -214,23 +228,27 @@ def similar_groups(
     """
     narrow = documents.select("doc_id", "text")
     counts = count_shingles(narrow, size)
-    profile = materialize(with_shingles(narrow, size, percent, counts), "rare-shingles")
+    profile = materialize(with_set_keys(narrow, size), "shingle-sets")
     classes = materialize(
         profile.where("n_shingles > 0").groupBy(*SET_KEY)
-        .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("shingles").alias("shingles"))
+        .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
         .withColumn("class_id", F.monotonically_increasing_id()),
         "shingle-classes",
     )
+    # One document stands for each class from here on.
     lists = Window.partitionBy("shingle")
+    rare = with_shingles(narrow, size, percent, counts).alias("rare")
+    one = [F.col(f"rare.{c}").eqNullSafe(F.col(f"class.{c}")) for c in (*SET_KEY, "doc_id")]
     members = materialize(
-        classes.select("class_id", F.explode("shingles").alias("shingle"))
+        rare.join(classes.alias("class"), one)
+        .select("class_id", F.explode("shingles").alias("shingle"))
         .select("class_id", F.min("class_id").over(lists).alias("leader"), F.max("class_id").over(lists).alias("last"))
         .where("leader < last").select("leader", "class_id").distinct(),
         "list-members",
     )
-    wanted = members.select("class_id").distinct().join(classes.drop("shingles"), "class_id")
+    wanted = members.select("class_id").distinct().join(classes, "class_id")
     texts = narrow.join(wanted.select(F.col("doc_id").alias("wanted")).distinct(), F.col("doc_id").eqNullSafe(F.col("wanted")), "left_semi")
-    full = with_shingles(texts, size, percent, None).select(*SET_KEY, "shingles")
+    full = with_shingles(texts, size).select(*SET_KEY, "shingles")
     sets = materialize(
         wanted.join(full, SET_KEY).groupBy("class_id").agg(F.first("n_shingles").alias("n_shingles"), F.first("shingles").alias("shingles")),
         "compared-sets",
