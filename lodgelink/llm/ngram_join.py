@@ -7,8 +7,9 @@ that reach the required overlap are linked.
 
 1. A fixed-size sketch counts all shingles, which tells rare from common ones.
 2. Documents with equal shingle sets form one class. Two classes that reach the
-   similarity must share one of their rarest shingles, so classes on a common
-   list of such a shingle are searched together, in blocks of bounded size.
+   similarity must share several of their rarest shingles. Classes that share
+   enough with any others are searched together with those on a common list, in
+   blocks of bounded size.
 3. Classes of one component need no further comparison, so each search returns a
    spanning forest of links and never all pairs of a group. Where a group takes
    several blocks, only classes outside its largest component go on to the
@@ -114,7 +115,8 @@ def with_shingles(documents: DataFrame, size: int, percent: int = 100, counts: n
                     keys.append(set_keys(own) if len(own) else (None, None))
                     if shared is not None and len(own):
                         rarity = np.argsort(shared.value[shingle_cells(own)], kind="stable")
-                        own = own[rarity[: len(own) - needed_overlap(len(own), percent) + 1]]
+                        differing = len(own) - needed_overlap(len(own), percent)
+                        own = own[rarity[: differing + 1 + len(own) // 20]]
                     lists.append(own.view(np.int64))
             offsets = np.zeros(len(lists) + 1, np.int32)
             np.cumsum([len(own) for own in lists], out=offsets[1:])
@@ -235,7 +237,8 @@ def similar_groups(
         .withColumn("class_id", F.monotonically_increasing_id()),
         "shingle-classes",
     )
-    # One document stands for each class from here on.
+    # One document stands for each class from here on. A set of n shingles lists enough of its rarest for
+    # n // 20 + 1 of those it shares with a similar set, and the other set for as many as its own size asks.
     lists = Window.partitionBy("shingle")
     rare = with_shingles(narrow, size, percent, counts).alias("rare")
     one = [F.col(f"rare.{c}").eqNullSafe(F.col(f"class.{c}")) for c in (*SET_KEY, "doc_id")]
@@ -243,7 +246,11 @@ def similar_groups(
         rare.join(classes.alias("class"), one)
         .select("class_id", F.explode("shingles").alias("shingle"))
         .select("class_id", F.min("class_id").over(lists).alias("leader"), F.max("class_id").over(lists).alias("last"))
-        .where("leader < last").select("leader", "class_id").distinct(),
+        .where("leader < last").groupBy("leader", "class_id").agg(F.count("*").alias("lists"))
+        .withColumn("lists", F.sum("lists").over(Window.partitionBy("class_id")))
+        .join(classes.select("class_id", "n_shingles"), "class_id")
+        .where(F.col("lists") > F.floor(F.ceil(F.col("n_shingles") * percent / 100) / 20))
+        .select("leader", "class_id"),
         "list-members",
     )
     wanted = members.select("class_id").distinct().join(classes, "class_id")
