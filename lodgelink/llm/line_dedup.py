@@ -48,10 +48,12 @@ def keep_bitmaps(documents: DataFrame, min_chars: int = 10) -> DataFrame:
     order = [*LINE, "_doc_key", "position"]
     found = materialize(line_occurrences(documents, min_chars), "line-hashes")
     ordered = materialize(found.repartitionByRange(*order).sortWithinPartitions(*order), "sorted-line-hashes")
-    first = (
+    # Written, so that Spark can split the join below where one line fills a partition.
+    first = materialize(
         ordered.groupBy(*LINE)
         .agg(F.min("_doc_key").alias("first_doc"), F.max("_doc_key").alias("last_doc"))
-        .where("first_doc < last_doc")
+        .where("first_doc < last_doc"),
+        "repeated-lines",
     )
     repeated = ordered.join(first, LINE).where("_doc_key > first_doc")
     return repeated.groupBy(*DOCUMENT).agg(F.array_sort(F.collect_set("position")).alias("dropped"))
