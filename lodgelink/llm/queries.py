@@ -10,7 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgelink.llm import byte_bpe, line_dedup, ngram_join, secret_scan, sharding, source_mixing, token_counts
+from lodgelink.llm import byte_bpe, line_dedup, ngram_join, quality_rules, secret_scan, sharding, source_mixing, token_counts
+from lodgelink.llm import toxicity, vector_search
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -22,6 +23,13 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest rows by cosine for every fiftieth vector."""
+    vectors = read_table(spark, folder, "embeddings")
+    found = vector_search.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 50 == 0))
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
 def scan_for_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in every document: counts by pattern, and all spans as kind:start:end."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
@@ -66,6 +74,17 @@ def group_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     return ngram_join.similar_groups(read_table(spark, folder, "documents"))
 
 
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document by a model that never sees a fifth of the labels."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 5 == 0
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    model = toxicity.fit(documents, read_table(spark, folder, "labels").where(~held_out))
+    return toxicity.score_texts(documents, model, keep_text=False).select(
+        "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Byte-level BPE ids of every document and the text decoded from them, as digests."""
     ranks = byte_bpe.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))
@@ -84,3 +103,11 @@ def count_document_tokens(spark: SparkSession, folder: str, limit: int = 512) ->
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
     counted = token_counts.count_tokens(documents, tokenizer, keep_text=False)
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
+
+
+def judge_document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Repetition counts and perplexity of every document, and whether it is kept."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "lang", "text")
+    return quality_rules.judge_documents(documents).select(
+        "doc_id", *quality_rules.COUNTS, "base_failed", "kept", "log_perplexity"
+    )
