@@ -57,6 +57,30 @@ def word_table(data: np.ndarray, spans) -> tuple[np.ndarray, np.ndarray, np.ndar
     return number, buckets, bounds
 
 
+def ranges(start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """start, start + 1, ... for ``size`` steps, for every pair."""
+    return np.repeat(start - np.cumsum(size) + size, size) + np.arange(size.sum())
+
+
+def sample_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """``word_table`` over all slices of a column, and where each text's words begin."""
+    every, per_text, known, buckets, sizes = [], [], [], [], []
+    for texts in text_slices(column):
+        spans = words(texts)
+        distinct, first = np.unique(spans.hashes, return_index=True)
+        found, bounds = subwords(texts.data, spans.start[first], spans.end[first])
+        every.append(spans.hashes)
+        per_text.append(np.bincount(spans.text, minlength=len(texts)))
+        known.append(distinct)
+        buckets.append(found)
+        sizes.append(np.diff(bounds))
+    distinct, first = np.unique(np.concatenate(known), return_index=True)
+    sizes = np.concatenate(sizes)
+    buckets = np.concatenate(buckets)[ranges((np.cumsum(sizes) - sizes)[first], sizes[first])]
+    number = np.concatenate([np.searchsorted(distinct, hashes).astype(np.int32) for hashes in every])
+    return number, buckets, np.append(0, np.cumsum(sizes[first])), np.append(0, np.cumsum(np.concatenate(per_text)))
+
+
 def averages(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Mean of ``values`` between successive bounds; no part is empty."""
     return np.add.reduceat(values, bounds[:-1]) / np.diff(bounds) if len(bounds) > 1 else np.zeros(0)
@@ -78,12 +102,9 @@ def best_passages(scores: np.ndarray, text_bounds: np.ndarray) -> tuple[np.ndarr
 def train(texts: pa.Array, labels: np.ndarray, seed: int = 5) -> np.ndarray:
     """Each subword bucket's logit (embedding times softmax), and last the bias."""
     random = np.random.default_rng(seed)
-    (texts,) = text_slices(texts, 1 << 62)
-    spans = words(texts)
-    if not len(spans.hashes):
+    number, buckets, bounds, text_bounds = sample_words(texts)
+    if not len(number):
         return np.zeros(BUCKETS + 1)
-    number, buckets, bounds = word_table(texts.data, spans)
-    text_bounds = np.searchsorted(spans.text, np.arange(len(texts) + 1))
     filled = np.flatnonzero(np.diff(text_bounds))
     embeddings = random.normal(0, 0.1, (BUCKETS, DIMENSIONS)).astype(np.float32)
     softmax, bias = random.normal(0, 0.1, DIMENSIONS).astype(np.float32), 0.0
@@ -98,9 +119,9 @@ def train(texts: pa.Array, labels: np.ndarray, seed: int = 5) -> np.ndarray:
         for batch in np.array_split(random.permutation(filled), -(-len(filled) // BATCH)):
             width = np.minimum(PASSAGE_WORDS, text_bounds[batch + 1] - first[batch])
             member = np.repeat(np.arange(len(batch)), width)
-            word = number[np.repeat(first[batch] - np.cumsum(width) + width, width) + np.arange(width.sum())]
+            word = number[ranges(first[batch], width)]
             n = bounds[word + 1] - bounds[word]
-            feature = buckets[np.repeat(bounds[word] - np.cumsum(n) + n, n) + np.arange(n.sum())]
+            feature = buckets[ranges(bounds[word], n)]
             share = np.repeat(1 / (n * width[member]), n).astype(np.float32)
             owner = np.repeat(member, n)
             hidden = np.stack([np.bincount(owner, share * embeddings[feature, d], len(batch)) for d in range(DIMENSIONS)], 1)
