@@ -24,7 +24,9 @@ DIMENSIONS = 8
 NGRAM_BYTES = (3, 4, 5, 6)
 PASSAGE_WORDS = 12
 ROUNDS = 24
+#: Texts in a training step at most; a small sample is trained in as many, smaller steps.
 BATCH = 256
+STEPS = 40
 
 
 def subwords(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -116,7 +118,7 @@ def train(texts: pa.Array, labels: np.ndarray, seed: int = 5) -> np.ndarray:
             first = text_bounds[:-1] + (random.random(len(room)) * room).astype(np.int64)
         else:
             first, _ = best_passages(averages((embeddings @ softmax)[buckets], bounds)[number], text_bounds)
-        for batch in np.array_split(random.permutation(filled), -(-len(filled) // BATCH)):
+        for batch in np.array_split(random.permutation(filled), max(-(-len(filled) // BATCH), min(len(filled), STEPS))):
             width = np.minimum(PASSAGE_WORDS, text_bounds[batch + 1] - first[batch])
             member = np.repeat(np.arange(len(batch)), width)
             word = number[ranges(first[batch], width)]
