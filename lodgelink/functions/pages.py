@@ -19,14 +19,23 @@ BOOKING_LONGITUDE_MARKER = "b_map_center_longitude"
 # Start of the line holding the HOMEAWAY page state (the trailing space belongs to it).
 HOMEAWAY_STATE_MARKER = "window.__INITIAL_STATE__ = "
 
-# JSON paths of the HOMEAWAY side-table columns, under the page state.
+# Paths of the HOMEAWAY side-table columns in the page state.
 HOMEAWAY_STATE_PATHS = {
-    "bathrooms": "$.listingReducer.spaces.spacesSummary.bathroomCount",
-    "bedrooms": "$.listingReducer.spaces.spacesSummary.bedroomCount",
-    "lat": "$.listingReducer.geoCode.latitude",
-    "lng": "$.listingReducer.geoCode.longitude",
-    "capacity": "$.listingReducer.sleeps",
+    "bathrooms": "listingReducer.spaces.spacesSummary.bathroomCount",
+    "bedrooms": "listingReducer.spaces.spacesSummary.bedroomCount",
+    "lat": "listingReducer.geoCode.latitude",
+    "lng": "listingReducer.geoCode.longitude",
+    "capacity": "listingReducer.sleeps",
 }
+# The part of the state that holds them.
+_STATE_SCHEMA = """array<struct<listingReducer: struct<
+    sleeps: string,
+    geoCode: struct<latitude: string, longitude: string>,
+    spaces: struct<spacesSummary: struct<bathroomCount: string, bedroomCount: string>>
+>>>"""
+
+# A number outside strings, after any other JSON text.
+_JSON_NUMBER = r"""\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*)"""
 
 _WHITESPACE_OR_QUOTES = r"""^[\s'"]+|[\s'"]+$"""
 
@@ -73,17 +82,25 @@ def state_text(html: str | Column, marker: str = HOMEAWAY_STATE_MARKER) -> Colum
 
 
 def parse_state(state: str | Column) -> Column:
-    """Parse state text to a VARIANT; null when it is not valid JSON."""
-    return F.try_parse_json(col_of(state))
+    """The listing values of a page state, as text; null when the state is not one valid JSON object.
 
+    Numbers are put in quotes before parsing, so they keep their spelling. Of
+    a repeated key the last value counts.
+    """
+    state = col_of(state)
+    # An appended element shows whether the state ends where it should.
+    valid = F.json_array_length(F.concat(F.lit("["), state, F.lit(",0]"))) == 2
+    quoted = F.regexp_replace(state, _JSON_NUMBER, '$1"$2"')
+    parsed = F.from_json(F.concat(F.lit("["), quoted, F.lit("]")), _STATE_SCHEMA)
+    return F.when(valid & (F.size(parsed) == 1), F.struct(parsed[0]["listingReducer"].alias("listingReducer")))
 
-def json_leaf_text(parsed: str | Column, path: str) -> Column:
-    """Text of the JSON value at ``path``: a number's literal, a string unquoted.
 
-    Null when the path is missing or holds JSON null. Numbers keep their
-    digits because the VARIANT stores plain decimal literals exactly.
-    """
-    return F.try_variant_get(col_of(parsed), path, "string")
+def json_leaf_text(parsed: str | Column, path: str) -> Column:
+    """Text of the value at ``path``: a number as written, a string unquoted, null when missing or JSON null."""
+    value = col_of(parsed)
+    for name in path.split("."):
+        value = value[name]
+    return value
 
 
 def url_before_query(url: str | Column) -> Column:

@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 # and ideographic space (U+3000) are not in the set and survive.
 CONTROL_AND_SPACE = "".join(chr(i) for i in range(0x00, 0x21))
 
-# Java-regex character class for the same set, for use inside patterns.
-CONTROL_AND_SPACE_CLASS = r"[\x00-\x20]"
-
 
 def col_of(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c

@@ -115,28 +115,21 @@ def scraped_values(pages: DataFrame) -> DataFrame:
     )
 
 
-def latest_pages(pages: DataFrame) -> DataFrame:
-    """The most recent BOOKING or HOMEAWAY page of each listing.
+def latest_per_listing(values: DataFrame) -> DataFrame:
+    """Of ``scraped_values`` rows, the one of each listing's latest page.
 
-    Latest means greatest fetched_at, ties broken by the greater page_id. A
-    ``max_by`` aggregation keeps only the running latest page per listing on
-    each map task, so a listing fetched many times never gathers its pages in
-    one place.
+    Latest means greatest fetched_at, ties broken by the greater page_id. The
+    aggregation keeps one running row per listing on each map task, so neither
+    page texts nor a listing's many fetches are shuffled.
     """
-    order = F.struct("fetched_at", "page_id")
-    page = F.struct("page_id", "fetched_at", "html")
-    latest = (
-        pages.where(is_booking() | is_homeaway())
-        .groupBy("listing_id")
-        .agg(F.max_by(page, order).alias("_latest"))
-    )
-    return latest.select("listing_id", "_latest.page_id", "_latest.fetched_at", "_latest.html")
+    columns = ("page_id", "fetched_at", *HOMEAWAY_COLUMNS)
+    latest = F.max_by(F.struct(*columns), F.struct("fetched_at", "page_id"))
+    return values.groupBy("listing_id").agg(latest.alias("_latest")).select("listing_id", "_latest.*")
 
 
 def latest_fetch_attributes(pages: DataFrame) -> DataFrame:
     """One side-table row per listing, from its latest page."""
-    values = scraped_values(latest_pages(pages))
-    return values.select("listing_id", "page_id", "fetched_at", *HOMEAWAY_COLUMNS)
+    return latest_per_listing(scraped_values(pages))
 
 
 def refetch_changes(pages: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ from lodgelink.plans import audits, reports
 from lodgelink.plans.resolve import Resolution, prepare
 from lodgelink.session import fresh_path, materialize
 from lodgelink.sources.sinks import show_groups, write_side_table, write_url_lists
-from lodgelink.sources.tables import SCRAPE_NULL_TOKEN, RentalTables, apply_null_token
+from lodgelink.sources.tables import SCRAPE_NULL_TOKEN, RentalTables, apply_null_token, read_csv_text
 
 
 def _tables(spark: SparkSession, folder: str) -> RentalTables:
@@ -38,8 +38,7 @@ def _prepared(spark: SparkSession, folder: str, precision: int = 9) -> DataFrame
 
 
 def _resolution(spark: SparkSession, folder: str) -> Resolution:
-    stored = materialize(_prepared(spark, folder), "prepared")
-    return Resolution(stored)
+    return Resolution(_prepared(spark, folder))
 
 
 # Reading and cleaning
@@ -241,8 +240,7 @@ def resolve_custom_rules(
     """The whole resolution with caller-chosen weights, tolerances, threshold, precision and blocking."""
     rules = MatchRules(threshold=threshold, geohash_precision=precision, block_on=block_on, differ_on=differ_on)
     rules = rules.with_weights(**(weights or {})).with_tolerances(**(tolerances or {}))
-    stored = materialize(_prepared(spark, folder, precision), "prepared")
-    return materialize(Resolution(stored, rules).groups, "groups")
+    return materialize(Resolution(_prepared(spark, folder, precision), rules).groups, "groups")
 
 
 # Reports on the resolution
@@ -365,23 +363,20 @@ def extract_state_fields(spark: SparkSession, folder: str) -> DataFrame:
     return scrape.extract_state_fields(scrape.extract_page_state(_pages(spark, folder)))
 
 
-def scrape_booking_coordinates(spark: SparkSession, folder: str) -> DataFrame:
-    """The BOOKING side table from stored pages, written as CSV with a header."""
-    path = fresh_path(spark, "booking-side-table")
-    write_side_table(scrape.scrape_booking_coordinates(_pages(spark, folder)), path)
-    return _read_side_table(spark, path, "listing_id string, lat string, lng string")
+def scrape_booking_coordinates(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """The BOOKING side table from stored pages, appended as CSV to the table at ``path`` (by default a new one)."""
+    return _append_side_table(scrape.scrape_booking_coordinates(_pages(spark, folder)), "booking-side-table", path)
 
 
-def scrape_homeaway_attributes(spark: SparkSession, folder: str) -> DataFrame:
-    """The HOMEAWAY side table from stored pages, written as CSV with a header."""
-    path = fresh_path(spark, "homeaway-side-table")
-    write_side_table(scrape.scrape_homeaway_attributes(_pages(spark, folder)), path)
-    schema = "listing_id string, bathrooms string, bedrooms string, lat string, lng string, capacity string"
-    return _read_side_table(spark, path, schema)
+def scrape_homeaway_attributes(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """The HOMEAWAY side table from stored pages, appended as CSV to the table at ``path`` (by default a new one)."""
+    return _append_side_table(scrape.scrape_homeaway_attributes(_pages(spark, folder)), "homeaway-side-table", path)
 
 
-def _read_side_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return spark.read.csv(path, header=True, schema=schema, nullValue="null", emptyValue="")
+def _append_side_table(rows: DataFrame, name: str, path: str | None) -> DataFrame:
+    path = path or fresh_path(rows.sparkSession, name)
+    write_side_table(rows, path)
+    return read_csv_text(rows.sparkSession, path, ", ".join(f"{c} string" for c in rows.columns))
 
 
 def page_extraction_failures(spark: SparkSession, folder: str) -> DataFrame:
@@ -413,8 +408,7 @@ def _page_groups(spark: SparkSession, folder: str) -> DataFrame:
     booking = materialize(scrape.scrape_booking_coordinates(pages), "booking-from-pages")
     homeaway = apply_null_token(homeaway, SCRAPE_NULL_TOKEN)
     booking = apply_null_token(booking, SCRAPE_NULL_TOKEN)
-    stored = materialize(prepare(scan_listings(spark, folder), homeaway, booking), "prepared")
-    return Resolution(stored).groups
+    return Resolution(prepare(scan_listings(spark, folder), homeaway, booking)).groups
 
 
 def resolve_from_pages(spark: SparkSession, folder: str) -> DataFrame:

@@ -91,7 +91,3 @@ def build_session(app_name: str = "lodgelink", master: str | None = None, **conf
     for key, value in defaults.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
-
-
-def unique_name(prefix: str) -> str:
-    return f"{prefix}-{uuid.uuid4().hex[:12]}"

@@ -1,6 +1,6 @@
 """Readers and writers for the job's tables."""
 
-from lodgelink.sources.sinks import preview, show_groups, write_side_table, write_table, write_url_lists
+from lodgelink.sources.sinks import show_groups, write_csv_text, write_side_table, write_table, write_url_lists
 from lodgelink.sources.tables import (
     RentalTables,
     apply_null_token,
@@ -15,7 +15,6 @@ from lodgelink.sources.tables import (
 __all__ = [
     "RentalTables",
     "apply_null_token",
-    "preview",
     "read_csv_text",
     "read_listings",
     "read_pages",
@@ -23,6 +22,7 @@ __all__ = [
     "read_url_list",
     "show_groups",
     "table_path",
+    "write_csv_text",
     "write_side_table",
     "write_table",
     "write_url_lists",

@@ -3,7 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from lodgelink.sources.tables import CSV_FORMAT
+
+
+def write_csv_text(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write text columns as CSV with a header line, to be read back unchanged by ``read_csv_text``."""
+    df.write.mode(mode).options(**CSV_FORMAT).csv(path, header=True)
 
 
 def write_side_table(df: DataFrame, path: str, mode: str = "append") -> None:
@@ -11,29 +17,19 @@ def write_side_table(df: DataFrame, path: str, mode: str = "append") -> None:
 
     Appending adds new part files, each starting with its own header, so no
     header line ever lands inside a file and a header-aware reader sees only
-    data rows. Missing values are written as ``null``, as the scrapers print them;
-    other values are written as they are, white space included.
+    data rows. The texts ``null`` and the empty string stay apart from missing values.
     """
-    df.write.mode(mode).csv(
-        path, header=True, nullValue="null", emptyValue="",
-        ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
-    )
+    write_csv_text(df, path, mode)
 
 
 def write_url_lists(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """One folder per platform (``platform=<name>``) of headerless ``listing_id,url`` lines.
 
-    Values are written as stored: the CSV writer's default trimming of
-    leading and trailing white space is switched off, and values holding a
-    separator, quote or line break are quoted.
+    Values are written as stored. Every task writes its own part of each list, so
+    a platform with most of the URLs is written by all of them.
     """
-    (
-        df.select("platform", "listing_id", "url")
-        .repartition("platform")
-        .write.mode(mode)
-        .partitionBy("platform")
-        .csv(path, header=False, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-    )
+    lists = df.select("platform", "listing_id", "url").write.mode(mode).partitionBy("platform")
+    lists.options(**CSV_FORMAT).csv(path, header=False)
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -44,8 +40,3 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
 def show_groups(groups: DataFrame, n: int = 1000) -> None:
     """Print up to ``n`` groups to the console, member lists untruncated."""
     groups.show(n, truncate=False)
-
-
-def preview(groups: DataFrame, n: int = 1000, order_by: str = "group_id") -> DataFrame:
-    """At most ``n`` groups, taken in ``order_by`` order for a repeatable preview."""
-    return groups.orderBy(F.col(order_by)).limit(n)

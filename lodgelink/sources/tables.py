@@ -41,30 +41,40 @@ def _all_text(df: DataFrame) -> DataFrame:
     return df.select([F.col(c).cast("string").alias(c) for c in df.columns])
 
 
-def read_csv_text(spark: SparkSession, path: str, null_value: str, header: bool = True) -> DataFrame:
-    """CSV with every column as text; malformed rows (too short or long) are dropped.
+# CSV files hold text unchanged: quotes inside quoted cells are doubled, a
+# missing value is an unquoted empty cell and the empty string a quoted one.
+CSV_FORMAT = {
+    "escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
+# For Spark's reader, which would otherwise take quoted empty cells for missing ones.
+_NO_NULL_TOKEN = "\x00"
 
-    CSV column pruning is switched off for the session so that a count or a
-    one-column query drops the same malformed rows as a full read.
+
+def read_csv_text(spark: SparkSession, path: str, schema: str | None = None, header: bool = True) -> DataFrame:
+    """CSV files with every cell as text, just as written.
+
+    Cells may span lines, so one task reads a whole file: export large tables as
+    many files, or as parquet. A record with more or fewer cells than the header
+    is malformed and left out, whichever columns are read.
     """
-    spark.conf.set("spark.sql.csv.parser.columnPruning.enabled", "false")
-    return spark.read.csv(
-        path, header=header, nullValue=null_value, mode="DROPMALFORMED",
-        inferSchema=False, multiLine=False,
+    reader = spark.read.options(**CSV_FORMAT).option("columnPruning", False)
+    return reader.csv(
+        path, schema=schema, header=header, multiLine=True, mode="DROPMALFORMED",
+        nullValue=_NO_NULL_TOKEN, emptyValue="",
     )
 
 
 def read_listings(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """The listings export, all text, with ``NA`` as null."""
     if fmt == "csv":
-        return read_csv_text(spark, path, LISTINGS_NULL_TOKEN)
+        return apply_null_token(read_csv_text(spark, path), LISTINGS_NULL_TOKEN)
     return apply_null_token(_all_text(spark.read.format(fmt).load(path)), LISTINGS_NULL_TOKEN)
 
 
 def read_scrape(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """A scrape side table, all text, with ``null`` as null."""
     if fmt == "csv":
-        return read_csv_text(spark, path, SCRAPE_NULL_TOKEN)
+        return apply_null_token(read_csv_text(spark, path), SCRAPE_NULL_TOKEN)
     return apply_null_token(_all_text(spark.read.format(fmt).load(path)), SCRAPE_NULL_TOKEN)
 
 
@@ -75,11 +85,7 @@ def read_pages(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
 
 def read_url_list(spark: SparkSession, path: str) -> DataFrame:
     """A headerless ``listing_id,url`` list, as the page scrapers take it, values as written."""
-    spark.conf.set("spark.sql.csv.parser.columnPruning.enabled", "false")
-    return spark.read.csv(
-        path, schema="listing_id string, url string", header=False, multiLine=True,
-        ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
-    )
+    return read_csv_text(spark, path, "listing_id string, url string", header=False)
 
 
 class RentalTables:

@@ -16,7 +16,7 @@ so replaying a batch after a failure rewrites the same versions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodgelink.operators.components import component_labels
@@ -27,18 +27,16 @@ from lodgelink.plans.resolve import prepare
 from lodgelink.sources.tables import LISTINGS_NULL_TOKEN, apply_null_token
 from lodgelink.streaming.pages import VersionedTable, read_parquet_stream
 
-# Row ids are (batch id << ROW_BITS) | monotonically_increasing_id of the
-# batch, which stays unique while a batch has at most MAX_BATCH_PARTITIONS
-# partitions (the partition index sits above bit 33).
-ROW_BITS = 40
-MAX_BATCH_PARTITIONS = 1 << (ROW_BITS - 33)
+# monotonically_increasing_id holds the partition above this many bits and the
+# row's position in the partition below.
+POSITION_BITS = 33
 
 
 def read_listing_stream(
-    spark: SparkSession, folder: str, file_glob: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession, path: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """The listings export as a stream of new files, all text, with ``NA`` as null."""
-    raw = read_parquet_stream(spark, folder, file_glob, max_files_per_trigger)
+    raw = read_parquet_stream(spark, path, max_files_per_trigger)
     return apply_null_token(raw, LISTINGS_NULL_TOKEN)
 
 
@@ -50,9 +48,10 @@ def stream_prepare(listings: DataFrame, homeaway: DataFrame, booking: DataFrame,
 class IncrementalResolution:
     """``foreachBatch`` handler that merges each batch of listings into the groups.
 
-    ``folder`` holds three tables: ``rows`` (prepared rows with ids, one
-    partition per batch), ``labels`` (versioned: id, listing_id, component)
-    and ``group_map`` (versioned: listing_id, group_id).
+    ``folder`` holds four tables: ``rows`` (prepared rows, one partition per
+    batch), ``starts`` (the first row id of every partition that a batch was
+    written in), ``labels`` (versioned: id, listing_id, component) and
+    ``group_map`` (versioned: listing_id, group_id).
     """
 
     def __init__(
@@ -68,24 +67,49 @@ class IncrementalResolution:
     def rows_path(self) -> str:
         return f"{self.folder}/rows"
 
-    def _number(self, prepared: DataFrame, batch_id: int) -> DataFrame:
-        if prepared.rdd.getNumPartitions() > MAX_BATCH_PARTITIONS:
-            prepared = prepared.coalesce(MAX_BATCH_PARTITIONS)
-        offset = F.lit(batch_id).cast("long") * F.lit(1 << ROW_BITS)
-        return prepared.withColumn("id", offset + F.monotonically_increasing_id())
+    def starts_path(self) -> str:
+        return f"{self.folder}/starts"
+
+    def _store(self, prepared: DataFrame, batch_id: int) -> None:
+        """Write a batch's rows and give each partition they were written in a range of row ids."""
+        spark = prepared.sparkSession
+        batch = f"batch={batch_id:012d}"
+        numbered = prepared.withColumn("_position", F.monotonically_increasing_id())
+        numbered.write.mode("overwrite").parquet(f"{self.rows_path()}/{batch}")
+        first = 0
+        if batch_id > 0:
+            earlier = spark.read.parquet(self.starts_path()).where(F.col("batch") < batch_id)
+            first = earlier.agg(F.max(F.col("start") + F.col("rows"))).first()[0] or 0
+        sizes = (
+            spark.read.parquet(f"{self.rows_path()}/{batch}")
+            .groupBy(F.shiftright("_position", POSITION_BITS).alias("partition"))
+            .agg(F.count(F.lit(1)).alias("rows"))
+        )
+        # One row per written partition.
+        before = Window.orderBy("partition").rowsBetween(Window.unboundedPreceding, -1)
+        start = F.lit(first) + F.coalesce(F.sum("rows").over(before), F.lit(0))
+        sizes.withColumn("start", start).write.mode("overwrite").parquet(f"{self.starts_path()}/{batch}")
+
+    def _rows(self, spark: SparkSession, batches: Column) -> DataFrame:
+        """Stored rows of the batches that meet a condition, with their ids."""
+        partition = F.shiftright("_position", POSITION_BITS)
+        rows = spark.read.parquet(self.rows_path()).where(batches).withColumn("partition", partition)
+        starts = spark.read.parquet(self.starts_path()).where(batches).select("batch", "partition", "start")
+        position = F.col("_position").bitwiseAND(F.lit((1 << POSITION_BITS) - 1))
+        numbered = rows.join(starts, ["batch", "partition"]).withColumn("id", F.col("start") + position)
+        return numbered.drop("batch", "partition", "start", "_position")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         prepared = prepare(batch, self.homeaway, self.booking, precision=self.rules.geohash_precision)
-        batch_path = f"{self.rows_path()}/batch={batch_id:012d}"
-        self._number(prepared, batch_id).write.mode("overwrite").parquet(batch_path)
-        new_rows = spark.read.parquet(batch_path)
+        self._store(prepared, batch_id)
+        new_rows = self._rows(spark, F.col("batch") == batch_id)
 
         previous = self.labels.previous(spark, batch_id)
         if previous is None:
             all_rows = new_rows.withColumn("new", F.lit(True))
         else:
-            old_rows = spark.read.parquet(self.rows_path()).where(F.col("batch") < batch_id).drop("batch")
+            old_rows = self._rows(spark, F.col("batch") < batch_id)
             all_rows = old_rows.withColumn("new", F.lit(False)).unionByName(new_rows.withColumn("new", F.lit(True)))
         links = link_edges(
             unordered_pairs(all_rows, self.rules, new_col="new", min_score=self.rules.threshold),

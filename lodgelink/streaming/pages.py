@@ -9,6 +9,7 @@ ordinary rows here: nothing is dropped by event time.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +17,7 @@ from lodgelink.operators.scrape import (
     HOMEAWAY_COLUMNS,
     is_booking,
     is_homeaway,
+    latest_per_listing,
     scrape_booking_coordinates,
     scrape_homeaway_attributes,
     scraped_values,
@@ -24,30 +26,21 @@ from lodgelink.operators.scrape import (
 LATEST_COLUMNS = ("listing_id", "page_id", "fetched_at", *HOMEAWAY_COLUMNS)
 
 
-def read_parquet_stream(
-    spark: SparkSession, folder: str, file_glob: str | None = None, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """New parquet files of ``folder`` (optionally only names matching ``file_glob``) as a stream.
+def read_parquet_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """New parquet files at ``path``, a folder or a pattern, as a stream.
 
     The schema is taken from the files already there. Each trigger takes at
     most ``max_files_per_trigger`` new files when given.
     """
-    static = spark.read
-    reader = spark.readStream
-    if file_glob:
-        static = static.option("pathGlobFilter", file_glob)
-        reader = reader.option("pathGlobFilter", file_glob)
-    reader = reader.schema(static.parquet(folder).schema)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
-def read_page_stream(
-    spark: SparkSession, folder: str, file_glob: str | None = None, max_files_per_trigger: int | None = None
-) -> DataFrame:
+def read_page_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The page store (page_id, listing_id, url, fetched_at, http_status, html) as a stream."""
-    return read_parquet_stream(spark, folder, file_glob, max_files_per_trigger)
+    return read_parquet_stream(spark, path, max_files_per_trigger)
 
 
 def run_to_sink(stream: DataFrame, output: str, checkpoint: str, once: bool = True) -> None:
@@ -70,19 +63,14 @@ def scrape_homeaway_stream(pages: DataFrame) -> DataFrame:
     return scrape_homeaway_attributes(pages, keep_page_id=True)
 
 
-def _latest_per_listing(values: DataFrame) -> DataFrame:
-    order = F.struct("fetched_at", "page_id")
-    row = F.struct(*LATEST_COLUMNS[1:])
-    return values.groupBy("listing_id").agg(F.max_by(row, order).alias("_r")).select("listing_id", "_r.*")
-
-
 class VersionedTable:
     """A keyed table rewritten as one immutable version per micro-batch.
 
     Version ``b`` is written by batch ``b`` and read by batch ``b + 1``
-    (streaming batch ids are consecutive). After each version, a one-row
-    pointer names the current version for readers. Re-running a batch after
-    a failure rewrites the same version from the same inputs.
+    (streaming batch ids are consecutive). A finished version is then added to a
+    list, whose last entry is the current version; readers always find the
+    list complete. Re-running a batch after a failure rewrites the same
+    version from the same inputs.
     """
 
     def __init__(self, path: str):
@@ -91,8 +79,8 @@ class VersionedTable:
     def version_path(self, batch_id: int) -> str:
         return f"{self.path}/version={batch_id:012d}"
 
-    def pointer_path(self) -> str:
-        return f"{self.path}/current"
+    def finished_path(self) -> str:
+        return f"{self.path}/finished"
 
     def previous(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
         return spark.read.parquet(self.version_path(batch_id - 1)) if batch_id > 0 else None
@@ -100,14 +88,18 @@ class VersionedTable:
     def commit(self, df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
         df.write.mode("overwrite").parquet(self.version_path(batch_id))
-        spark.createDataFrame([(batch_id,)], "version long").write.mode("overwrite").parquet(self.pointer_path())
+        finished = spark.range(batch_id, batch_id + 1, numPartitions=1).toDF("version")
+        finished.write.mode("append").parquet(self.finished_path())
 
     def current(self, spark: SparkSession) -> DataFrame | None:
+        """The newest finished version, or None before the first."""
         try:
-            row = spark.read.parquet(self.pointer_path()).first()
-        except Exception:
-            return None
-        return spark.read.parquet(self.version_path(row["version"])) if row else None
+            finished = spark.read.parquet(self.finished_path())
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                return None
+            raise
+        return spark.read.parquet(self.version_path(finished.agg(F.max("version")).first()[0]))
 
 
 class LatestFetchUpsert:
@@ -126,23 +118,22 @@ class LatestFetchUpsert:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         pages = batch.where(is_booking() | is_homeaway())
-        incoming = _latest_per_listing(scraped_values(pages))
+        incoming = latest_per_listing(scraped_values(pages))
         previous = self.table.previous(spark, batch_id)
         merged = incoming if previous is None else previous.unionByName(incoming)
-        self.table.commit(_latest_per_listing(merged), batch_id)
+        self.table.commit(latest_per_listing(merged), batch_id)
 
 
 def upsert_latest_fetch(
     spark: SparkSession,
-    pages_folder: str,
+    pages_path: str,
     table_path: str,
     checkpoint: str,
-    file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Run the latest-fetch upsert over all new pages and return the current table."""
     table = VersionedTable(table_path)
-    stream = read_page_stream(spark, pages_folder, file_glob, max_files_per_trigger)
+    stream = read_page_stream(spark, pages_path, max_files_per_trigger)
     query = (
         stream.writeStream.foreachBatch(LatestFetchUpsert(table))
         .option("checkpointLocation", checkpoint)

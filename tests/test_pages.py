@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections import Counter
 import re
 
 import pyarrow.parquet as pq
@@ -119,6 +120,26 @@ def test_state_on_made_up_pages(spark):
     assert all(fields[3][c] is None for c in PATHS)
 
 
+def test_side_table_keeps_values_as_written(spark, tmp_path):
+    """Made-up page states for the test; a second run appends to the same table."""
+    states = {
+        '{"listingReducer":{"sleeps":2.0,"geoCode":{"latitude":28.4300,"longitude":1e2}}}': ("28.4300", "1e2", "2.0"),
+        '{"listingReducer":{"sleeps":2,"sleeps":3}}': (None, None, "3"),
+        '{"listingReducer":{"sleeps":4}} trailing': (None, None, None),
+        '{"listingReducer":{"sleeps":4}};var x=1': (None, None, None),
+        '{"listingReducer":{"sleeps":1.2.3}}': (None, None, None),
+        '{"listingReducer":{"sleeps":"a\\nb","geoCode":{"latitude":"","longitude":"null"}}}': ("", "null", "a\nb"),
+    }
+    pages = pages_df(spark, [f"window.__INITIAL_STATE__ = {s};" for s in states], "HOM")
+    pages.write.parquet(f"{tmp_path}/rental_pages.parquet")
+    expected = Counter(states.values())
+    for _ in range(2):
+        table = standard.scrape_homeaway_attributes(spark, str(tmp_path), path=f"{tmp_path}/side")
+        got = Counter((r["lat"], r["lng"], r["capacity"]) for r in table.collect())
+        assert got == expected
+        expected = expected + expected
+
+
 @pytest.mark.parametrize("name", ["sf0.01", "odd"])
 def test_stored_pages_match_plain_python(spark, name):
     folder = data_folder(name)
