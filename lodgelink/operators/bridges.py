@@ -30,7 +30,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgelink.operators.components import DEFAULT_MAX_ROUNDS, normalize_edges, component_labels
+from lodgelink.operators.components import component_labels, normalize_edges
 from lodgelink.session import cut_lineage
 
 
@@ -72,7 +72,6 @@ def bridge_edges(
     src: str = "src",
     dst: str = "dst",
     labels: DataFrame | None = None,
-    max_rounds: int = DEFAULT_MAX_ROUNDS,
 ) -> DataFrame:
     """``(u, v, component)`` for every bridge, with ``u < v``.
 
@@ -83,7 +82,7 @@ def bridge_edges(
     """
     graph = cut_lineage(normalize_edges(edges.select(F.col(src).alias("u"), F.col(dst).alias("v"))))
     if labels is None:
-        labels = cut_lineage(component_labels(graph, "u", "v", max_rounds))
+        labels = cut_lineage(component_labels(graph, "u", "v"))
     levels = spanning_levels(graph, labels)
 
     tree = None

@@ -22,8 +22,6 @@ from pyspark.sql import functions as F
 
 from lodgelink.session import cut_lineage
 
-DEFAULT_MAX_ROUNDS = 64
-
 
 def normalize_edges(edges: DataFrame) -> DataFrame:
     """Edges as (u, v) with u < v, no self loops, no repeats."""
@@ -62,31 +60,25 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return bad.limit(1).count() == 0
 
 
-def component_labels(
-    edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = DEFAULT_MAX_ROUNDS
-) -> DataFrame:
+def component_labels(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``(vertex, component)`` for every vertex that has an edge.
 
     ``component`` is the smallest vertex id of the vertex's connected
-    component, direction ignored. Vertex ids are longs. Raises if the graph
-    has not reduced to stars after ``max_rounds`` rounds rather than return
-    partial labels.
+    component, direction ignored. Vertex ids are longs. Every round that
+    changes the graph lowers some vertex's neighbours, so the loop always ends.
     """
     current = cut_lineage(normalize_edges(edges.select(F.col(src).alias("u"), F.col(dst).alias("v"))))
-    for _ in range(max_rounds + 1):
-        if _is_star_forest(current):
-            leaves = current.select(F.col("v").alias("vertex"), F.col("u").alias("component"))
-            centres = current.select(F.col("u").alias("vertex"), F.col("u").alias("component")).distinct()
-            return leaves.union(centres)
+    while not _is_star_forest(current):
         current = cut_lineage(small_star(large_star(current)))
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    leaves = current.select(F.col("v").alias("vertex"), F.col("u").alias("component"))
+    centres = current.select(F.col("u").alias("vertex"), F.col("u").alias("component")).distinct()
+    return leaves.union(centres)
 
 
 def label_vertices(
-    vertices: DataFrame, edges: DataFrame, id_col: str = "id", src: str = "src", dst: str = "dst",
-    max_rounds: int = DEFAULT_MAX_ROUNDS,
+    vertices: DataFrame, edges: DataFrame, id_col: str = "id", src: str = "src", dst: str = "dst"
 ) -> DataFrame:
     """All vertex rows with a ``component`` column; an isolated vertex labels itself."""
-    labels = component_labels(edges, src, dst, max_rounds).withColumnRenamed("vertex", id_col)
+    labels = component_labels(edges, src, dst).withColumnRenamed("vertex", id_col)
     joined = vertices.join(labels, id_col, "left")
     return joined.withColumn("component", F.coalesce(F.col("component"), F.col(id_col)))

@@ -36,12 +36,13 @@ def component_keys(labelled: DataFrame, component: str = "component", member: st
 
 
 def _memberships(groups: DataFrame, side: str) -> DataFrame:
-    """(listing_id, <side>_key, <side>_size) for every member of every group."""
+    """One row per member of every group, with the group's id, least member and size."""
     return groups.select(
         F.explode("members").alias("listing_id"),
+        F.col("group_id").alias(f"{side}_id"),
         F.array_min("members").alias(f"{side}_key"),
         F.size("members").cast("long").alias(f"{side}_size"),
-    ).distinct()
+    )
 
 
 def group_changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -49,7 +50,8 @@ def group_changes(before: DataFrame, after: DataFrame) -> DataFrame:
 
     One row per pair of a before group and an after group sharing listings,
     plus a row per group for its listings that are grouped on one side only
-    (the other key null). Groups are named by their least member. Columns:
+    (the other key null). Groups are told apart by ``group_id`` and shown by their
+    least member, which two groups can share. Columns:
     before_key, after_key, listings (listing ids in both), before_size,
     after_size, change:
 
@@ -65,29 +67,21 @@ def group_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     gathered.
     """
     moves = _memberships(before, "before").join(_memberships(after, "after"), "listing_id", "full")
-    cells = moves.groupBy("before_key", "after_key").agg(
+    cells = moves.groupBy("before_id", "after_id").agg(
         F.count(F.lit(1)).alias("listings"),
-        F.max("before_size").alias("before_size"),
-        F.max("after_size").alias("after_size"),
-    )
-    fan_out = cells.where(F.col("before_key").isNotNull()).groupBy("before_key").agg(
-        F.count(F.lit(1)).alias("_destinations")
+        *[F.max(c).alias(c) for c in ("before_key", "after_key", "before_size", "after_size")],
     )
-    fan_in = cells.where(F.col("after_key").isNotNull()).groupBy("after_key").agg(
-        F.count(F.lit(1)).alias("_sources")
-    )
-    rated = cells.join(fan_out, "before_key", "left").join(fan_in, "after_key", "left")
+    fan_out = cells.groupBy("before_id").agg(F.count(F.lit(1)).alias("_destinations"))
+    fan_in = cells.groupBy("after_id").agg(F.count(F.lit(1)).alias("_sources"))
+    rated = cells.join(fan_out, "before_id", "left").join(fan_in, "after_id", "left")
     spreads = F.col("_destinations") > 1
     draws = F.col("_sources") > 1
     change = (
-        F.when(F.col("before_key").isNull(), "newly_grouped")
-        .when(F.col("after_key").isNull(), "ungrouped")
+        F.when(F.col("before_id").isNull(), "newly_grouped")
+        .when(F.col("after_id").isNull(), "ungrouped")
         .when(~spreads & ~draws, "unchanged")
         .when(spreads & ~draws, "split")
         .when(~spreads & draws, "merged")
         .otherwise("regrouped")
     )
-    return rated.select(
-        "before_key", "after_key", F.col("listings").cast("long").alias("listings"),
-        "before_size", "after_size", change.alias("change"),
-    )
+    return rated.select("before_key", "after_key", "listings", "before_size", "after_size", change.alias("change"))

@@ -7,9 +7,7 @@ cells: a row of a block split ``s`` ways falls in one cell ``c`` (a hash of its
 id), its left copies go to cells ``(c, 0..s-1)`` and its right copies to
 ``(0..s-1, c)``. Every pair of rows then meets in exactly one cell pair, each
 task scores at most about ``cell_rows`` squared pairs, and the data copied
-grows with ``s``, not ``s`` squared. Only blocks above ``cell_rows`` are split;
-the list of split blocks is bounded (``max_split_blocks``) before it is
-broadcast, and any block beyond that bound still pairs correctly as one cell.
+grows with ``s``, not ``s`` squared. Every block above ``cell_rows`` is split.
 
 Each unordered pair is joined once (first id smaller) and scored in both
 orders in the same pass, since only the tolerance rules depend on the order.
@@ -25,7 +23,6 @@ block.
 
 from __future__ import annotations
 
-import itertools
 import re
 
 from pyspark.sql import Column, DataFrame
@@ -36,10 +33,12 @@ from lodgelink.operators.rules import DEFAULT_RULES, Equal, MatchRules, Within,
 from lodgelink.functions.numbers import strict_int
 
 DEFAULT_CELL_ROWS = 2000
-DEFAULT_MAX_SPLIT_BLOCKS = 10000
-# Beyond this many positive-weight equality rules, subsets are not enumerated
-# and pairs needing a minimum score are formed from whole blocks instead.
-MAX_KEYED_RULES = 12
+# The size of a large key is copied to this many salts, so that the key's rows
+# look it up in as many tasks.
+SIZE_SALTS = 64
+# Rule sets are made longer, and so more selective, while there are at most this
+# many of them; a row is copied once per set.
+DEFAULT_KEY_SETS = 32
 
 
 def pair_inputs(
@@ -76,30 +75,51 @@ def pair_inputs(
     return rows.where(F.col(rules.block_on).isNotNull() & F.col(rules.differ_on).isNotNull()).select(*cols)
 
 
-def link_subsets(rules: MatchRules, calendar_count: int, min_score: int) -> list[tuple[int, ...]] | None:
-    """Minimal sets of equality rules of which a pair must satisfy one whole set to score ``min_score``.
+def link_subsets(
+    rules: MatchRules, calendar_count: int, min_score: int, max_sets: int = DEFAULT_KEY_SETS
+) -> list[tuple[int, ...]] | None:
+    """Sets of equality rules of which a pair must satisfy one whole set to score ``min_score``.
 
     Every rule other than a positive-weight equality rule adds at most its
     positive weight, so a pair reaching ``min_score`` holds equality rules
-    worth at least ``min_score`` minus those maxima; the sets returned are the
-    minimal ones of that worth (indices into ``rules.attributes``). ``None``
-    means no set is needed (every candidate pair can reach the score, or there
-    are too many rules to enumerate); an empty list means no pair can.
+    worth at least ``min_score`` minus those maxima, and misses at most the rest.
+    With the rules ordered by weight, the first one a pair holds is among the
+    first few, or too much weight is missed; the next one it holds follows
+    likewise. All sets are extended by one rule at a time until they are worth
+    enough, or until one more rule would give over ``max_sets`` sets. Shorter sets
+    are just as exact and only bring more pairs together. Sets hold indices into
+    ``rules.attributes``. ``None`` means no set is needed, since every candidate
+    pair can reach the score; an empty list means no pair can.
     """
     others = sum(max(r.weight, 0) for r in rules.attributes if not isinstance(r, Equal))
     if rules.calendar is not None:
         others += max(rules.calendar.weight, 0) * calendar_count
     equal = [(i, r.weight) for i, r in enumerate(rules.attributes) if isinstance(r, Equal) and r.weight > 0]
+    equal.sort(key=lambda rule: (-rule[1], rule[0]))
     need = min_score - others
-    if need <= 0 or len(equal) > MAX_KEYED_RULES:
+    spare = sum(w for _, w in equal) - need
+    if need <= 0:
         return None
-    subsets = []
-    for size in range(1, len(equal) + 1):
-        for combo in itertools.combinations(equal, size):
-            total = sum(w for _, w in combo)
-            if total >= need and all(total - w < need for _, w in combo):
-                subsets.append(tuple(i for i, _ in combo))
-    return subsets
+    if spare < 0:
+        return []
+    # Per set: its rules, the position after the last one, the weight still
+    # needed and the weight that may still be missed.
+    sets = [((), 0, need, spare)]
+    while True:
+        longer = []
+        for held, start, missing, slack in sets:
+            if missing <= 0:
+                longer.append((held, start, missing, slack))
+                continue
+            for position in range(start, len(equal)):
+                rule, weight = equal[position]
+                longer.append(((*held, rule), position + 1, missing - weight, slack))
+                slack -= weight
+                if slack < 0:
+                    break
+        if longer == sets or (sets[0][0] and len(longer) > max_sets):
+            return [held for held, *_ in sets]
+        sets = longer
 
 
 def keyed_inputs(inputs: DataFrame, subsets: list[tuple[int, ...]]) -> DataFrame:
@@ -131,42 +151,38 @@ def first_set_condition(subsets: list[tuple[int, ...]]) -> Column:
     A pair satisfying several sets meets once per set; this keeps one.
     """
     agree = {i: holds_equal(a(f"r{i}"), b(f"r{i}")) for rule_set in subsets for i in rule_set}
-    whole = []
-    for rule_set in subsets:
+    first = F.when(F.lit(False), -1)
+    for s, rule_set in enumerate(subsets):
         held = F.lit(True)
         for i in rule_set:
             held = held & agree[i]
-        whole.append(held)
-    condition = F.lit(False)
-    earlier = F.lit(False)
-    for s, held in enumerate(whole):
-        condition = condition | ((a("subset") == F.lit(s)) & held & ~earlier)
-        earlier = earlier | held
-    return condition
+        first = first.when(held, s)
+    return a("subset") == first
 
 
-def split_blocks(
-    inputs: DataFrame,
-    cell_rows: int = DEFAULT_CELL_ROWS,
-    max_split_blocks: int = DEFAULT_MAX_SPLIT_BLOCKS,
-    key: str = "block",
-) -> DataFrame:
-    """Number of grid cells per join key (1 unless the key has many rows), joined to each row.
+def split_blocks(inputs: DataFrame, cell_rows: int = DEFAULT_CELL_ROWS, key: str = "block") -> DataFrame:
+    """The rows with the number of grid cells of their join key (``_cells``) and their own cell (``_cell``).
 
-    The sizes come from a map-side-combined count. Only the largest
-    ``max_split_blocks`` keys above ``cell_rows`` rows are kept, so the
-    broadcast table has a fixed size bound whatever the data volume.
+    A key has one cell for each ``cell_rows`` rows, from a map-side-combined
+    count. The rows are dealt out by key and salt, so a key with a large share of
+    all rows is spread over tasks both here and, when the other side of the
+    pair join is small enough to be broadcast, while pairs are scored.
     """
     sizes = inputs.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    hot = (
-        sizes.where(F.col("_rows") > cell_rows)
-        .orderBy(F.col("_rows").desc(), F.col(key))
-        .limit(max_split_blocks)
-        .select(key, F.ceil(F.col("_rows") / F.lit(cell_rows)).cast("int").alias("_cells"))
+    large = sizes.where(F.col("_rows") > cell_rows).select(
+        key,
+        F.ceil(F.col("_rows") / F.lit(cell_rows)).cast("int").alias("_cells"),
+        F.explode(F.sequence(F.lit(0), F.lit(SIZE_SALTS - 1))).alias("_salt"),
     )
-    with_cells = inputs.join(F.broadcast(hot), key, "left")
+    partitions = int(inputs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salt = F.pmod(F.xxhash64("id"), F.lit(SIZE_SALTS)).cast("int")
+    dealt = inputs.withColumn("_salt", salt).repartition(partitions, key, "_salt")
     cells = F.coalesce(F.col("_cells"), F.lit(1))
-    return with_cells.withColumns({"_cells": cells, "_cell": F.pmod(F.xxhash64("id"), cells).cast("int")})
+    return (
+        dealt.join(large, [key, "_salt"], "left")
+        .drop("_salt")
+        .withColumns({"_cells": cells, "_cell": F.pmod(F.xxhash64(F.lit("cell"), "id"), cells).cast("int")})
+    )
 
 
 def unordered_pairs(
@@ -175,7 +191,6 @@ def unordered_pairs(
     id_col: str = "id",
     calendar: list[str] | None = None,
     cell_rows: int = DEFAULT_CELL_ROWS,
-    max_split_blocks: int = DEFAULT_MAX_SPLIT_BLOCKS,
     new_col: str | None = None,
     min_score: int | None = None,
 ) -> DataFrame:
@@ -196,14 +211,13 @@ def unordered_pairs(
     order can reach that score (see ``score_candidates``).
     """
     inputs = pair_inputs(rows, rules, id_col, calendar, new_col)
-    return score_candidates(inputs, rules, cell_rows, max_split_blocks, min_score)
+    return score_candidates(inputs, rules, cell_rows, min_score)
 
 
 def score_candidates(
     inputs: DataFrame,
     rules: MatchRules = DEFAULT_RULES,
     cell_rows: int = DEFAULT_CELL_ROWS,
-    max_split_blocks: int = DEFAULT_MAX_SPLIT_BLOCKS,
     min_score: int | None = None,
 ) -> DataFrame:
     """Join ``pair_inputs`` rows into scored unordered pairs (see ``unordered_pairs``).
@@ -223,7 +237,7 @@ def score_candidates(
     if subsets is not None:
         inputs = keyed_inputs(inputs, subsets)
         join_key = "key"
-    inputs = split_blocks(inputs, cell_rows, max_split_blocks, key=join_key)
+    inputs = split_blocks(inputs, cell_rows, key=join_key)
     fields = [c for c in inputs.columns if c not in ("_cells", "_cell")]
     cell_range = F.sequence(F.lit(0), F.col("_cells") - 1)
     left_rows = inputs.where(F.col("new")) if new_col else inputs
@@ -235,12 +249,6 @@ def score_candidates(
         *[F.col(c).alias(c + "_b") for c in fields],
         F.explode(cell_range).alias("_lc_b"), F.col("_cell").alias("_rc_b"),
     )
-    # The probing side is spread by row id. When the other side is small
-    # enough to be broadcast, the join keeps the probing side's partitions,
-    # and a narrow input table is read as very few of them; spreading it lets
-    # every core score pairs, whatever the skew of the join keys.
-    partitions = int(inputs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    left = left.repartition(partitions, "id_a")
     if new_col:
         order_test = (F.col("id_a") != F.col("id_b")) & (~F.col("new_b") | (F.col("id_a") < F.col("id_b")))
     else:

@@ -94,23 +94,29 @@ class MatchRules:
     geohash_precision: int = 9
 
     def with_weights(self, **weights: int) -> MatchRules:
-        """Copy with new weights, keyed by rule name (``calendar`` for the calendar points)."""
-        attrs = tuple(replace(r, weight=weights.get(r.rule, r.weight)) for r in self.attributes)
-        cal = self.calendar
-        if cal is not None and "calendar" in weights:
-            cal = replace(cal, weight=weights["calendar"])
+        """Copy with new weights, keyed by rule or column name (``calendar`` for the calendar points)."""
+        named = self._by_rule(weights, self.attributes)
+        attrs = tuple(replace(r, weight=named.get(r.rule, r.weight)) for r in self.attributes)
+        cal = replace(self.calendar, weight=named["calendar"]) if "calendar" in named else self.calendar
         return replace(self, attributes=attrs, calendar=cal)
 
     def with_tolerances(self, **tolerances: float) -> MatchRules:
-        """Copy with new tolerances, keyed by rule name (``calendar`` for the calendar test)."""
-        attrs = tuple(
-            replace(r, tolerance=tolerances[r.rule]) if isinstance(r, Within) and r.rule in tolerances else r
-            for r in self.attributes
-        )
-        cal = self.calendar
-        if cal is not None and "calendar" in tolerances:
-            cal = replace(cal, tolerance=tolerances["calendar"])
+        """Copy with new tolerances, keyed by rule or column name (``calendar`` for the calendar test)."""
+        within = [r for r in self.attributes if isinstance(r, Within)]
+        named = self._by_rule(tolerances, within)
+        attrs = tuple(replace(r, tolerance=named[r.rule]) if r.rule in named else r for r in self.attributes)
+        cal = replace(self.calendar, tolerance=named["calendar"]) if "calendar" in named else self.calendar
         return replace(self, attributes=attrs, calendar=cal)
 
+    def _by_rule(self, values: dict, rules) -> dict:
+        """``values`` keyed by rule name; a name that fits none of ``rules`` is an error."""
+        names = {r.column: r.rule for r in rules} | {r.rule: r.rule for r in rules}
+        if self.calendar is not None:
+            names["calendar"] = "calendar"
+        unknown = sorted(set(values) - set(names))
+        if unknown:
+            raise ValueError(f"no such rule: {', '.join(unknown)}; known are {', '.join(sorted(names))}")
+        return {names[name]: value for name, value in values.items()}
+
 
 DEFAULT_RULES = MatchRules()

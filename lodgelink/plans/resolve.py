@@ -68,13 +68,16 @@ class Resolution:
 
     The prepared rows get their ids once (written and read back), so every
     step below sees the same row-to-id mapping. Steps are computed on first
-    use; ``labelled`` runs the connected-components loop.
+    use; ``labelled`` runs the connected-components loop. Only the listing id
+    and what the rules read are written with the ids.
     """
 
     def __init__(self, prepared: DataFrame, rules: MatchRules = DEFAULT_RULES, id_col: str | None = None):
         self.rules = rules
         if id_col is None:
-            self.rows = add_row_id(prepared, "id")
+            read = [r.column for r in rules.attributes] + calendar_columns(prepared.columns)
+            needed = dict.fromkeys(["listing_id", rules.block_on, rules.differ_on, *read])
+            self.rows = add_row_id(prepared.select(*needed), "id")
         else:
             self.rows = prepared.withColumnRenamed(id_col, "id") if id_col != "id" else prepared
 
@@ -128,10 +131,14 @@ class Resolution:
         return drop_singletons(self.all_groups).select("group_id", "members")
 
     def keyed_groups(self) -> DataFrame:
-        """Groups with ``group_key``, the least member, in place of the numeric label."""
-        return drop_singletons(self.all_groups).select(
-            F.col("group_id").alias("component"), F.col("members")[0].alias("group_key"), "members", "size"
-        )
+        """Groups of two or more listing ids: ``component``, ``group_key`` (the least member) and ``size``."""
+        keys = self.component_keys().withColumnRenamed("group_size", "size")
+        return drop_singletons(keys).select("component", "group_key", "size")
+
+    def group_members(self) -> DataFrame:
+        """One row per group and distinct member: ``component``, ``group_key``, ``listing_id``."""
+        members = self.labelled.where(F.col("listing_id").isNotNull()).select("component", "listing_id").distinct()
+        return members.join(self.keyed_groups().select("component", "group_key"), "component")
 
     def component_keys(self) -> DataFrame:
         return component_keys(self.labelled)

@@ -68,7 +68,11 @@ def test_no_edges_and_isolated_vertices(spark):
     assert got == {1: 1, 2: 2, 3: 2}
 
 
-def test_round_cap_raises(spark):
-    edges = spark.createDataFrame(chain(64), "src long, dst long")
-    with pytest.raises(RuntimeError):
-        component_labels(edges, max_rounds=0)
+def test_hub_with_skew_handling_off(spark):
+    """A vertex that nearly all edges share, without adaptive execution splitting its rows."""
+    edges = [(0, i) for i in range(1, 3000)] + [(2999, 3000), (4000, 4001)]
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        assert labels_of(spark, edges) == union_find(edges)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 from lodgelink.operators.groups import group_changes
 
 
 def py_changes(before, after):
     def memberships(groups):
-        return {(m, min(g), len(g)) for g in groups for m in g}
+        return {(m, (i, min(g)), len(g)) for i, g in enumerate(groups) for m in g}
 
     b, a = memberships(before), memberships(after)
     listings = {m for m, _, _ in b} | {m for m, _, _ in a}
@@ -27,7 +28,7 @@ def py_changes(before, after):
             fan_out[bk] = fan_out.get(bk, 0) + 1
         if ak is not None:
             fan_in[ak] = fan_in.get(ak, 0) + 1
-    outs = set()
+    outs = []
     for (bk, ak), (n, bn, an) in cells.items():
         if bk is None:
             change = "newly_grouped"
@@ -37,8 +38,8 @@ def py_changes(before, after):
             spreads, draws = fan_out[bk] > 1, fan_in[ak] > 1
             change = {(False, False): "unchanged", (True, False): "split",
                       (False, True): "merged", (True, True): "regrouped"}[(spreads, draws)]
-        outs.add((bk, ak, n, bn, an, change))
-    return outs
+        outs.append((bk and bk[1], ak and ak[1], n, bn, an, change))
+    return Counter(outs)
 
 
 def frame(spark, groups):
@@ -46,7 +47,7 @@ def frame(spark, groups):
 
 
 def run(spark, before, after):
-    return {tuple(r) for r in group_changes(frame(spark, before), frame(spark, after)).collect()}
+    return Counter(tuple(r) for r in group_changes(frame(spark, before), frame(spark, after)).collect())
 
 
 def test_each_kind_of_change(spark):
@@ -58,6 +59,14 @@ def test_each_kind_of_change(spark):
     assert {"unchanged", "split", "merged", "newly_grouped", "ungrouped", "regrouped"} <= kinds
 
 
+def test_groups_that_share_their_least_member(spark):
+    before = [["a", "b"], ["a", "c"], ["d", "e"]]
+    after = [["a", "b"], ["a", "c", "d", "e"]]
+    got = run(spark, before, after)
+    assert got == py_changes(before, after)
+    assert ("d", "a", 2, 2, 4, "merged") in got
+
+
 def test_random_groupings(spark):
     rng = random.Random(5)
     names = [f"L{i:03d}" for i in range(80)]
@@ -83,5 +92,5 @@ def test_changes_on_tables(spark):
     folder = data_folder("sf0.001")
     before = [list(r["members"]) for r in standard.resolve_groups(spark, folder).collect()]
     after = [list(r["members"]) for r in standard.resolve_from_pages(spark, folder).collect()]
-    got = {tuple(r) for r in standard.group_changes(spark, folder).collect()}
+    got = Counter(tuple(r) for r in standard.group_changes(spark, folder).collect())
     assert got == py_changes(before, after)

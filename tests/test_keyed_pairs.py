@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from dataclasses import replace
 
 import pytest
@@ -9,7 +10,7 @@ from conftest import data_folder
 from pyspark.sql import functions as F
 
 from lodgelink.operators.pairs import link_subsets, score_candidates
-from lodgelink.operators.rules import DEFAULT_RULES
+from lodgelink.operators.rules import DEFAULT_RULES, Equal, MatchRules
 from lodgelink.plans.resolve import Resolution
 from lodgelink.plans.standard import _prepared
 from lodgelink.session import materialize
@@ -33,6 +34,18 @@ def test_default_preset_needs_four_of_five_equalities():
     assert link_subsets(DEFAULT_RULES, 12, 1000) == []
 
 
+@pytest.mark.parametrize("need", [10, 60, 75, 110, 130])
+def test_sets_of_many_rules_cover_every_way_to_reach_the_score(need):
+    weights = [10] * 9 + [5, 5, 20, 20]
+    rules = MatchRules(attributes=tuple(Equal(f"c{i}", w) for i, w in enumerate(weights)), calendar=None)
+    sets = [set(s) for s in link_subsets(rules, 0, need)]
+    assert 0 < len(sets) <= 32
+    for held in itertools.product([False, True], repeat=len(weights)):
+        rules_held = {i for i, h in enumerate(held) if h}
+        if sum(weights[i] for i in rules_held) >= need:
+            assert any(s <= rules_held for s in sets)
+
+
 @pytest.mark.parametrize(
     "rules, min_score",
     [
