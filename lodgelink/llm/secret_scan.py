@@ -5,7 +5,8 @@ well-known names, access keys and long hexadecimal strings wherever they occur.
 An assignment-aware lexer then reads names, operators and literals: a name's
 literals are what is assigned to it directly, in a concatenation or through
 other constants, and each literal is scored by the most sensitive name it ends
-up in. So ``K = "..."`` followed by ``db_password = K`` reports the first literal.
+up in. So ``K = "..."`` followed by ``db_password = K`` reports the first literal,
+and so does ``K=...`` followed by ``db_password=${K}`` in a configuration file.
 """
 
 from __future__ import annotations
@@ -29,12 +30,16 @@ NAMED = re.compile(
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
 
-OPERATOR = re.compile(r":=|=>|(?<![=!<>:+*/%&|^-])[=:](?![=:/])")
+OPERATOR = re.compile(r":[=-]|=>|(?<![=!<>:+*/%&|^-])[=:](?![=:/])")
 NAME = re.compile(r"[A-Za-z_$][\w$.-]*", re.ASCII)
 NAME_CHARS = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789_$.-")
+#: A quoted literal or an unquoted value; ``${NAME:-`` ends before its default, which is then read as a value of NAME.
 VALUE = re.compile(
-    r"""[ \t]*(?:"((?:[^"\\\n]|\\.)*+)"|'((?:[^'\\\n]|\\.)*+)'|([^\s,;"'(){}\[\]<>+]+))"""
+    r"""[ \t]*(?:"((?:[^"\\\n]|\\.)*+)"|'((?:[^'\\\n]|\\.)*+)'|"""
+    r"""(\$\{[\w.-]+(?=:[=-])|(?:\$\{[\w.-]+\}|%\([\w.-]+\)s|\+(?=[\w/=])|[^\s,;"'(){}\[\]<>+])+))"""
 )
+#: Names in values: $NAME, ${NAME} and %(NAME)s.
+REFERENCE = re.compile(r"\$([A-Za-z_]\w*)|\$\{([\w.-]+)|%\(([\w.-]+)\)s", re.ASCII)
 PLUS = re.compile(r"[ \t]*\+")
 WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|[0-9]+")
 #: How strongly a word in a name speaks for (or against) a secret in it.
@@ -74,17 +79,17 @@ def assigned_literals(text: str) -> list[tuple[int, int, str, int]]:
     position = 0
     while operator := OPERATOR.search(text, position):
         position = operator.end()
-        name = name_before(text, operator.start())
+        name = name_before(text, operator.start()).lstrip("$")
         if not name:
             continue
         value = VALUE.match(text, position)
         while value:
             group = value.lastindex
             position = value.end()
-            if group == 3 and NAME.fullmatch(value[3]):
-                sources[name].add(value[3])
-            if group < 3 or name_score(name) >= 2:
-                literals[name].append((value.start(group), value.end(group)))
+            if group == 3:
+                sources[name].update(part.lstrip("$") for part in value[3].split("+") if NAME.fullmatch(part))
+            sources[name].update(map("".join, REFERENCE.findall(value[group])))
+            literals[name].append((value.start(group), value.end(group)))
             more = PLUS.match(text, position)
             value = more and VALUE.match(text, more.end())
     best: dict[str, tuple[int, str]] = {}
