@@ -109,7 +109,10 @@ def assigned_literals(text: str) -> list[tuple[int, int, str, int]]:
 
 
 def find_secrets(text: str) -> list[dict]:
-    """All spans of a text in order; offsets count characters, the end is exclusive."""
+    """All spans of a text in order; offsets count characters, the end is exclusive.
+
+    A literal is left out only where one span of a fixed pattern covers all of it.
+    """
     found = [("assign", *m.span()) for m in NAMED.finditer(text) if len(m[1]) >= 8]
     found += [("access", *m.span()) for m in ACCESS_KEY.finditer(text) if m.end() - m.start() >= 16]
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
@@ -117,10 +120,10 @@ def find_secrets(text: str) -> list[dict]:
     covered = sorted((a, b) for _, a, b in found)
     reached, at = 0, 0
     for start, end, name, score in sorted(assigned_literals(text)):
-        while at < len(covered) and covered[at][0] < end:
+        while at < len(covered) and covered[at][0] <= start:
             reached = max(reached, covered[at][1])
             at += 1
-        if start >= reached:
+        if end > reached:
             spans.append({"kind": "literal", "start": start, "end": end, "name": name, "score": score})
     return sorted(spans, key=lambda span: (span["start"], KINDS.index(span["kind"]), span["end"]))
 
