@@ -2,69 +2,54 @@
 
 Each source's documents are dealt into blocks, and the blocks are scheduled like
 periodic jobs that share one processor in proportion to their weights (Pfair
-scheduling): block ``k`` of a source with weight ``w`` is released in slot
-``floor(k / w)`` and due by slot ``ceil((k + 1) / w)``, and each slot takes the
-released block that is due first. At any slot every source is then less than
-one block away from its share.
-
-Weights are whole shares of a frame of slots, so the schedule of one frame
-repeats and is all that the driver works out. When a source has no blocks left,
-the others go on in proportion to their shares; no document is dropped.
+scheduling). If all sources ran at once, each at its exact share of the slots,
+every block would begin and end at some point: it is released in the slot in
+which it would begin and due by the slot in which it would end, and each slot
+takes the released block that is due first. At any slot every source is then less
+than one block away from its share, however small or many the shares are.
+
+When a source has no blocks left, the others go on in proportion to their
+weights; no document is dropped.
 """
 
 from __future__ import annotations
 
 from heapq import heappop, heappush
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-FRAME_SLOTS = 1000
-
-
-def whole_shares(weights: dict, slots: int = FRAME_SLOTS) -> dict:
-    """The weights as whole numbers of slots, at least 1 each and about ``slots`` in sum."""
-    total = sum(weights.values())
-    return {source: max(1, round(weight / total * slots)) for source, weight in weights.items()}
-
 
-def frame_schedule(shares: dict) -> dict:
-    """For each source the slots of its blocks in one frame, by earliest deadline."""
-    slots = sum(shares.values())
-    released = [[] for _ in range(slots)]
-    for order, (source, share) in enumerate(shares.items()):
-        for k in range(share):
-            released[k * slots // share].append((-(-(k + 1) * slots // share), order, k, source))
-    due, taken = [], {source: [] for source in shares}
-    for slot in range(slots):
-        for job in released[slot]:
-            heappush(due, job)
-        taken[heappop(due)[3]].append(slot)
-    return taken
+def frame_schedule(blocks: dict, weights: dict | None = None) -> dict:
+    """For each source the slots of its blocks, by earliest deadline; slots are gapless.
 
-
-def schedule(blocks: dict, shares: dict) -> list[tuple]:
-    """Rows (source, first block, end block, first slot, slots a frame, slots of the source in a frame).
-
-    Every block of every source lies in exactly one row; slots are gapless.
+    Without ``weights`` a source weighs as much as it has blocks, so all end together.
     """
-    left = {source: n for source, n in blocks.items() if n}
-    rows, slot = [], 0
-    while left:
-        own = {source: shares[source] for source in left}
-        frame, length = frame_schedule(own), sum(own.values())
-        whole = min(n // own[source] for source, n in left.items())
-        # After the whole frames, a part of one runs up to the slot where a source has no block left.
-        rest = {source: n - whole * own[source] for source, n in left.items()}
-        end = min((frame[source][n] for source, n in rest.items() if n < own[source]), default=0)
-        for source, n in left.items():
-            placed = whole * own[source] + sum(at < end for at in frame[source])
-            first = blocks[source] - n
-            rows.append((source, first, first + placed, slot, length, frame[source]))
-            left[source] = n - placed
-        slot += whole * length + end
-        left = {source: n for source, n in left.items() if n}
-    return rows
+    sources = [source for source, n in blocks.items() if n]
+    if not sources:
+        return {}
+    n = np.array([blocks[source] for source in sources])
+    weight = np.array([(weights or blocks)[source] for source in sources], float)
+    weight = np.maximum(weight / (weight.sum() or 1), 1e-12)  # a source without weight comes last
+    # At time t a source has had min(n, t * weight) slots; between two ends the sum is a straight line.
+    ends = np.argsort(n / weight, kind="stable")
+    times = (n / weight)[ends]
+    running = np.append(np.cumsum(weight[ends][::-1])[::-1][1:], 0)
+    times, slots = np.append(0, times), np.append(0, np.cumsum(n[ends]) + times * running)
+    owner = np.repeat(np.arange(len(n)), n)
+    k = np.arange(len(owner)) - np.repeat(np.cumsum(n) - n, n)
+    released = np.floor(np.interp(k / weight[owner], times, slots).round(6)).astype(np.int64)
+    due = np.ceil(np.interp((k + 1) / weight[owner], times, slots).round(6)).astype(np.int64)
+    order = np.argsort(released, kind="stable")
+    waiting, at, taken = [], 0, np.empty(len(order), np.int64)
+    jobs = list(zip(released[order].tolist(), due[order].tolist(), order.tolist(), strict=True))
+    for slot in range(len(jobs)):
+        while at < len(jobs) and (jobs[at][0] <= slot or not waiting):
+            heappush(waiting, jobs[at][1:])
+            at += 1
+        taken[heappop(waiting)[1]] = slot
+    return {source: own.tolist() for source, own in zip(sources, np.split(taken, np.cumsum(n)[:-1]), strict=True)}
 
 
 def mix_sources(
@@ -77,37 +62,26 @@ def mix_sources(
     which raises small sources without levelling all. A source's documents are
     dealt by the hash of their id into blocks of about ``block_bytes``, so a block
     is a random part of its source. Rows without a source form a source of their
-    own, rows with equal ids share a block, and every row is kept. The number
-    of sources, not of documents, bounds what reaches the driver. Columns named
-    ``block`` and ``mix_slot`` are replaced.
+    own, rows with equal ids share a block, and every row is kept. The driver works
+    out one number for each block, not for each document. Columns named ``block``
+    and ``mix_slot`` are replaced.
     """
     size = F.coalesce(F.octet_length("text"), F.lit(0)) + 1
     sizes = {row["source"]: row["size"] for row in documents.groupBy("source").agg(F.sum(size).alias("size")).collect()}
     if weights is None:
         weights = {source: n**0.5 for source, n in sizes.items()}
     blocks = {source: -(-n // block_bytes) for source, n in sorted(sizes.items(), key=str)}
-    shares = whole_shares({source: weights[source] for source in blocks}) if blocks else {}
     kind = documents.schema["source"].dataType.simpleString()
     plan = documents.sparkSession.createDataFrame(
-        [(*row, blocks[row[0]]) for row in schedule(blocks, shares)],
-        f"_source {kind}, _first long, _end long, _slot long, _length long, _frame array<int>, _blocks long",
-    )
-    kept = [c for c in documents.columns if c.lower() not in ("block", "mix_slot")]
-    block = F.pmod(F.xxhash64("doc_id"), F.col("_blocks"))
-    placed = F.col("_block") - F.col("_first")
-    share = F.size("_frame")
-    one_row_each = plan.groupBy("_source", "_blocks").agg(
-        F.collect_list(F.struct("_first", "_end", "_slot", "_length", "_frame")).alias("_plan")
+        list(frame_schedule(blocks, weights).items()), f"_source {kind}, _slots array<long>"
     )
-    found = (
-        documents.select(*(F.col(f"`{c}`") for c in kept))
-        .join(F.broadcast(one_row_each), F.col("source").eqNullSafe(F.col("_source")))
-        .withColumn("_block", block)
-        .withColumn("_row", F.filter("_plan", lambda p: (p["_first"] <= F.col("_block")) & (F.col("_block") < p["_end"]))[0])
-        .select(*(F.col(f"`{c}`") for c in kept), "_block", "_row.*")
+    kept = [F.col(f"`{c}`") for c in documents.columns if c.lower() not in ("block", "mix_slot")]
+    return (
+        documents.select(*kept)
+        .join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("_source")))
+        .withColumn("_block", F.pmod(F.xxhash64("doc_id"), F.size("_slots").cast("long")))
+        .select(*kept, F.col("_block").alias("block"), F.get("_slots", F.col("_block").cast("int")).alias("mix_slot"))
     )
-    slot = F.col("_slot") + F.floor(placed / share) * F.col("_length") + F.get("_frame", (placed % share).cast("int"))
-    return found.select(*(F.col(f"`{c}`") for c in kept), F.col("_block").alias("block"), slot.cast("long").alias("mix_slot"))
 
 
 def in_mixed_order(mixed: DataFrame) -> DataFrame:

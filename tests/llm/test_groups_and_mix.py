@@ -83,6 +83,23 @@ def test_every_prefix_of_a_frame_has_the_target_mix():
             assert abs(sum(s <= slot for s in slots) - (slot + 1) * shares[source] / 1000) < 1
 
 
+def test_shares_of_thousands_of_sources_are_exact():
+    weights = {"large": 0.3} | {f"site{i}": 0.7 / 5000 for i in range(5000)}
+    blocks = {"large": 3000} | {f"site{i}": 2 for i in range(5000)}
+    slots = source_mixing.frame_schedule(blocks, weights)
+    assert sorted(slot for own in slots.values() for slot in own) == list(range(13_000))
+    for k, slot in enumerate(slots["large"]):
+        assert abs(k + 1 - 0.3 * (slot + 1)) < 1
+
+
+def test_other_sources_go_on_in_proportion():
+    slots = source_mixing.frame_schedule({"a": 10, "b": 300, "c": 100, "d": 0, "e": 5}, {"a": 2, "b": 3, "c": 1, "d": 1, "e": 0})
+    assert sorted(slot for own in slots.values() for slot in own) == list(range(415))
+    for slot in range(30, 410):  # a ends by slot 30
+        assert abs(sum(s <= slot for s in slots["b"]) - 15 - (slot + 1 - 30) * 3 / 4) < 1
+    assert slots["e"] == list(range(410, 415))
+
+
 def test_mix_keeps_every_row(spark):
     rows = [(i, [None, "a", "a", "a", "b"][i % 5], "text " * (i % 40)) for i in range(2000)] + [(None, "a", None)]
     df = spark.createDataFrame(rows, "doc_id long, source string, text string")
