@@ -36,14 +36,18 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents in an order in which every stretch has the target mix of sources."""
-    return source_mixing.in_mixed_order(source_mixing.mix_sources(docs)).select(*docs.columns)
+    """All documents in an order in which every stretch has the target mix of sources.
+
+    ``mix_slot`` states that order, since Spark may read the written files in another one.
+    """
+    kept = [c for c in docs.columns if c.lower() != "mix_slot"]
+    return source_mixing.in_mixed_order(source_mixing.mix_sources(docs)).select(*kept, "mix_slot")
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The token ids of every document, in the order of the mix."""
+    """The token ids of every document; sorted by ``mix_slot`` they follow the mix."""
     ranks = byte_bpe.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))
-    return byte_bpe.encode_texts(docs.select("doc_id", "source", "text"), ranks, keep_text=False)
+    return byte_bpe.encode_texts(docs.select("doc_id", "source", "mix_slot", "text"), ranks, keep_text=False)
 
 
 STAGES = [
