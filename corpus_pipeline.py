@@ -29,10 +29,16 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of documents linked as near copies only the one with the smallest id."""
-    groups = ngram_join.similar_groups(docs)
-    others = groups.where("component_id < doc_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """Of documents linked as near copies only the one with the smallest id.
+
+    Rows are told apart by a key of their own: ids may repeat, and a row without
+    an id is kept only where no row of its group has one.
+    """
+    keyed = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"), F.col("_row").alias("row"))
+    groups = ngram_join.similar_groups(keyed.select(key.alias("doc_id"), "text"))
+    others = groups.where("component_id.row != doc_id.row").select(F.col("doc_id.row").alias("_row"))
+    return keyed.join(others, "_row", "left_anti").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -16,3 +16,12 @@ def test_token_ids_keep_the_order_of_the_mix(spark, tmp_path, monkeypatch):
     found = corpus_pipeline.encode(spark, mixed.orderBy("doc_id"), "").select("source", "mix_slot").distinct().collect()
     order = [row.source for row in sorted(found, key=lambda row: row.mix_slot)]
     assert len(order) >= 6 and all(set(order[k : k + 2]) == {"a", "b"} for k in range(0, len(order) - 1, 2))
+
+
+def test_near_copies_with_repeated_and_null_ids(spark):
+    first, second, third, fourth = (" ".join(f"{name}{i}" for i in range(60)) for name in "abcd")
+    rows = [(1, first), (2, first + " end"), (2, second), (3, third), (3, third), (None, fourth), (None, fourth), (None, first), (4, None), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(row) for row in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()]
+    expected = [(1, first), (2, second), (3, third), (None, fourth), (4, None), (4, None)]
+    assert sorted(kept, key=str) == sorted(expected, key=str)
