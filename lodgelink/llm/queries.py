@@ -10,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgelink.llm import byte_bpe, line_dedup, ngram_join, quality_rules, secret_scan, sharding, source_mixing, token_counts
-from lodgelink.llm import toxicity, vector_search
+from lodgelink.llm import byte_bpe, line_dedup, ngram_join, quality_rules, secret_scan, sharding, source_divergence
+from lodgelink.llm import source_mixing, token_counts, toxicity, vector_search
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -111,3 +111,10 @@ def judge_document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return quality_rules.judge_documents(documents).select(
         "doc_id", *quality_rules.COUNTS, "base_failed", "kept", "log_perplexity"
     )
+
+
+def audit_document_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far apart the sources of each language are, and the terms that set each one apart."""
+    return source_divergence.audit_sources(read_table(spark, folder, "documents")).select(
+        "lang", "source", "part", "item", "value", "rank"
+    )
