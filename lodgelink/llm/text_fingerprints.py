@@ -32,8 +32,8 @@ from lodgelink.llm.text_columns import with_text_columns
 MODULI = np.array([[2147483647], [2147483629]], np.uint64)
 BASES = (1_000_003, 69_069_069)
 POWER_BLOCK = 1 << 16
-#: Code points that decide whether a position is selected.
-WINDOW = 12
+#: Code points that decide whether a position is selected; about five words, which seldom come again in a text.
+WINDOW = 32
 #: The regular grid has at most this many positions; about twice as many are selected.
 GRID = 16
 #: Selected positions are at least this far apart on average.
@@ -180,7 +180,9 @@ def likeness(first: str, second: str) -> float:
     """Share of the longer of two texts that the other one holds as well, from 0 to 1, given their fingerprints.
 
     The common start counts, and behind it every span between selected positions
-    that occurs in both texts, wherever it stands. Equal texts give 1.
+    that occurs in both texts, wherever it stands. Equal texts give 1. Many small
+    changes all over a long text leave few of its spans whole and so lower the result
+    more than one large change does.
     """
     if first == second:
         return 1.0
