@@ -202,7 +202,9 @@ def audit_sources(documents: DataFrame, min_documents: int = 10, top: int = 10)
         columns = [pa.array([key[0].as_py()] * len(source), pa.string()), *(pa.array(c, pa.string()) for c in (source, part, item))]
         return pa.table([*columns, pa.array(value, pa.int64())], ["lang", "source", "part", "item", "value"])
 
-    compared = heads.union(uses).groupBy("lang", "chunk", "part").applyInArrow(
+    # Dealt by all three, since the joins above leave the rows dealt by language alone.
+    dealt = heads.union(uses).repartition("lang", "chunk", "part")
+    compared = dealt.groupBy("lang", "chunk", "part").applyInArrow(
         compare, "lang string, source string, part string, item string, value long"
     )
     total = compared.groupBy("lang", "source", "part", "item").agg(F.sum("value").alias("value"))
