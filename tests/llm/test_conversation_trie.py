@@ -4,8 +4,6 @@ import hashlib
 import random
 from collections import defaultdict
 
-import pytest
-
 from lodgelink.llm.conversation_trie import STRETCH, prefix_trie
 from lodgelink.llm.tree_contraction import subtree_totals
 
@@ -64,17 +62,15 @@ def test_no_conversations(spark):
     assert trie(spark, []) == {}
 
 
-@pytest.mark.parametrize("shape", ["chain", "star", "random", "two roots"])
-def test_subtree_totals(spark, shape):
+def test_subtree_totals(spark):
     random.seed(4)
-    above = {
-        "chain": lambda i: i - 1, "star": lambda i: 0,
-        "random": lambda i: random.randrange(max(0, i - 4), i), "two roots": lambda i: i - 2 if i > 1 else None,
-    }[shape]
-    parent = {0: None} | {i: above(i) for i in range(1, 70)}
-    depth = {}
-    for i, p in parent.items():
-        depth[i] = 0 if p is None else depth[p] + 1
+    shapes = [lambda i: i - 1, lambda i: 0, lambda i: random.randrange(max(0, i - 4), i), lambda i: i - 2 if i > 1 else None]
+    parent, depth = {}, {}
+    for k, above in enumerate(shapes):  # a chain, a star, a random tree and two chains
+        for i in range(70):
+            up = above(i) if i else None
+            parent[100 * k + i] = None if up is None else 100 * k + up
+            depth[100 * k + i] = 0 if up is None else depth[100 * k + up] + 1
     expected = {i: i * i for i in parent}
     for i in sorted(parent, key=depth.get, reverse=True):
         if parent[i] is not None:
