@@ -82,3 +82,31 @@ def label_vertices(
     labels = component_labels(edges, src, dst).withColumnRenamed("vertex", id_col)
     joined = vertices.join(labels, id_col, "left")
     return joined.withColumn("component", F.coalesce(F.col("component"), F.col(id_col)))
+
+
+def nested_components(edges: DataFrame, weight: str, thresholds: list[int]) -> dict[int, DataFrame]:
+    """``component_labels`` of the edges with at least each weight in ``thresholds``, all in one descent.
+
+    Components only merge as the threshold falls, so each step joins the components of
+    the one above by the edges that are new; no edge is looked at twice.
+    ``edges`` are ``src``, ``dst`` and the weight column.
+    """
+    found: dict[int, DataFrame] = {}
+    labels, above = None, None
+    for threshold in sorted(set(thresholds), reverse=True):
+        new = edges.where(F.col(weight) >= threshold)
+        if labels is None:
+            labels = component_labels(new)
+        else:
+            new = new.where(F.col(weight) < above).select("src", "dst")
+            for end in ("src", "dst"):
+                known = labels.select(F.col("vertex").alias(end), "component")
+                new = new.join(known, end, "left").withColumn(end, F.coalesce("component", end)).drop("component")
+            merged = cut_lineage(component_labels(new))
+            lifted = labels.join(merged.toDF("component", "_merged"), "component", "left")
+            lifted = lifted.select("vertex", F.coalesce("_merged", "component").alias("component"))
+            # Vertices without an earlier component stand for themselves among the merged ones.
+            labels = lifted.union(merged.join(labels, "vertex", "left_anti").select("vertex", "component"))
+        found[threshold] = labels = cut_lineage(labels)
+        above = threshold
+    return found

@@ -267,7 +267,15 @@ def score_candidates(
             & condition
             & first_set_condition(subsets)
         )
-    joined = left.join(right, condition, "inner")
+    return score_joined(left.join(right, condition, "inner"), rules, len(cal))
+
+
+def score_joined(joined: DataFrame, rules: MatchRules, calendar_count: int) -> DataFrame:
+    """Both scores and all rule outcomes of joined pairs of ``pair_inputs`` rows.
+
+    The first row's columns end in ``_a`` and the second one's in ``_b``; see
+    ``unordered_pairs`` for the result.
+    """
     out: dict[str, Column] = {}
     score_ab: list[Column] = []
     score_ba: list[Column] = []
@@ -289,7 +297,7 @@ def score_candidates(
     if rules.calendar is not None:
         # Calendar values are exact integers (longs), for which the tolerance
         # test is symmetric, so one outcome serves both orders.
-        for j in range(len(cal)):
+        for j in range(calendar_count):
             x, y = a(f"k{j}"), b(f"k{j}")
             out[f"ab_cal{j}"] = holds_within(x, y, rules.calendar.tolerance)
             cal_ab.append(F.when(F.col(f"ab_cal{j}"), 1).otherwise(0))
@@ -305,7 +313,7 @@ def score_candidates(
     staged = joined.select(*[v.alias(k) for k, v in keep.items()], *[v.alias(k) for k, v in out.items()])
     if rules.calendar is not None:
         staged = staged.withColumns(
-            {"cal_ba": F.col("cal_ab"), **{f"ba_cal{j}": F.col(f"ab_cal{j}") for j in range(len(cal))}}
+            {"cal_ba": F.col("cal_ab"), **{f"ba_cal{j}": F.col(f"ab_cal{j}") for j in range(calendar_count)}}
         )
     else:
         staged = staged.withColumn("cal_ba", F.col("cal_ab"))

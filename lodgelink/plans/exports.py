@@ -1,4 +1,4 @@
-"""Writes the source tables as CSV exports for the CSV readers to load."""
+"""CSV exports of the source tables: written, loaded back unchanged and stored."""
 
 from __future__ import annotations
 

@@ -30,7 +30,7 @@ from lodgelink.operators.pairs import link_edges, oriented_pairs, ordered_pairs,
 from lodgelink.operators.rules import DEFAULT_RULES, MatchRules
 from lodgelink.session import fresh_path, materialize
 from lodgelink.sources.sinks import show_groups
-from lodgelink.sources.tables import read_listings, read_scrape
+from lodgelink.sources.tables import RentalTables, read_listings, read_scrape
 
 # Columns whose provenance the fill tracks when asked to.
 FILLED_COLUMNS = ("bathrooms", "bedrooms", "capacity", "lat", "lng")
@@ -63,6 +63,12 @@ def prepare(
     return tag_geohash(filled, precision=precision)
 
 
+def prepare_folder(spark: SparkSession, folder: str, precision: int = 9) -> DataFrame:
+    """``prepare`` over the listings and scrape tables stored in ``folder``."""
+    tables = RentalTables(spark, folder)
+    return prepare(tables.listings(), tables.homeaway_scrape(), tables.booking_scrape(), precision=precision)
+
+
 class Resolution:
     """Pairs, links, components and groups of one prepared table.
 

@@ -22,7 +22,7 @@ from lodgelink.operators.geo import tag_geohash
 from lodgelink.operators.ids import add_row_id as number_rows
 from lodgelink.operators.rules import DEFAULT_RULES, MatchRules
 from lodgelink.plans import audits, reports
-from lodgelink.plans.resolve import Resolution, prepare
+from lodgelink.plans.resolve import Resolution, prepare, prepare_folder
 from lodgelink.session import fresh_path, materialize
 from lodgelink.sources.sinks import show_groups, write_side_table, write_url_lists
 from lodgelink.sources.tables import SCRAPE_NULL_TOKEN, RentalTables, apply_null_token, read_csv_text
@@ -33,8 +33,7 @@ def _tables(spark: SparkSession, folder: str) -> RentalTables:
 
 
 def _prepared(spark: SparkSession, folder: str, precision: int = 9) -> DataFrame:
-    t = _tables(spark, folder)
-    return prepare(t.listings(), t.homeaway_scrape(), t.booking_scrape(), precision=precision)
+    return prepare_folder(spark, folder, precision)
 
 
 def _resolution(spark: SparkSession, folder: str) -> Resolution:

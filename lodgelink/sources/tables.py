@@ -22,6 +22,7 @@ LISTINGS = "listings"
 HOMEAWAY_SCRAPE = "homeaway_scrape"
 BOOKING_SCRAPE = "booking_scrape"
 RENTAL_PAGES = "rental_pages"
+PROPERTY_LABELS = "property_labels"
 
 
 def table_path(folder: str, name: str) -> str:
