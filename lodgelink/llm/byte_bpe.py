@@ -2,9 +2,9 @@
 
 A text is split into pre-tokens by the vocabulary's split pattern, and each
 pre-token's bytes are merged pair by pair, lowest rank first and leftmost among
-equals. A segment tree over the byte positions holds the lowest pair rank, so a
-merge costs a few logarithmic updates and a pre-token of a million letters is no
-trouble. Pre-tokens repeat a lot; each task keeps the ids of those it has seen.
+equals. A segment tree over the byte positions, with short runs of them as leaves,
+holds the lowest pair rank, so a merge costs a few logarithmic updates and a
+pre-token of a million letters is no trouble. Pre-tokens repeat a lot; each task keeps the ids of those it has seen.
 """
 
 from __future__ import annotations
@@ -22,8 +22,10 @@ from lodgelink.llm.text_columns import with_text_columns
 
 #: Contractions, letters, digits, other symbols (each with one space before) and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Pre-tokens that a task remembers before it starts anew; longer ones are not kept.
-REMEMBERED = 300_000
+#: Byte positions in one leaf of the segment tree; most pre-tokens fit into a single one.
+LEAF = 32
+#: Pre-tokens in each of the two generations that a task remembers; longer ones are not kept.
+REMEMBERED = 400_000
 REMEMBERED_CHARS = 200
 
 
@@ -38,39 +40,43 @@ def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     if piece in ranks:
         return [ranks[piece]]
     n, rank_of = len(piece), ranks.get
-    leaves = 1 << (n - 1).bit_length()
-    none = (len(ranks) << 8) * leaves
+    blocks = -(-n // LEAF)
+    leaves = 1 << (blocks - 1).bit_length()
+    none = len(ranks) * n
     following, previous = list(range(1, n + 1)), list(range(-1, n))
-    # A leaf is rank * leaves + position: its minimum is the lowest rank, leftmost first.
-    pairs = [rank_of(piece[i : i + 2]) for i in range(n - 1)]
-    lowest = [none] * leaves
-    lowest += [none if rank is None else rank * leaves + i for i, rank in enumerate(pairs)]
-    lowest += [none] * (leaves - n + 1)
+    # A pair is rank * n + position: the minimum is the lowest rank, leftmost first.
+    pairs = [none if (rank := rank_of(piece[i : i + 2])) is None else rank * n + i for i in range(n - 1)]
+    pairs.append(none)
+    lowest = [none] * leaves + [min(pairs[i : i + LEAF]) for i in range(0, n, LEAF)]
+    lowest += [none] * (2 * leaves - len(lowest))
     for node in range(leaves - 1, 0, -1):
-        left, right = lowest[2 * node], lowest[2 * node + 1]
-        lowest[node] = left if left < right else right
+        lowest[node] = min(lowest[2 * node], lowest[2 * node + 1])
 
-    while lowest[1] < none:
-        start = lowest[1] & (leaves - 1)
+    while (best := lowest[1]) < none:
+        start = best % n
         middle = following[start]
         end = following[start] = following[middle]
         before = previous[start]
         previous[end] = start
         # The merged part gets new pairs with both neighbours; the right part is gone.
-        changed = [(start, rank_of(piece[start : following[end]]) if end < n else None), (middle, None)]
+        rank = rank_of(piece[start : following[end]]) if end < n else None
+        pairs[start] = none if rank is None else rank * n + start
+        pairs[middle] = none
         if before >= 0:
-            changed.append((before, rank_of(piece[before:end])))
-        for at, rank in changed:
-            node = leaves + at
-            lowest[node] = none if rank is None else rank * leaves + at
+            rank = rank_of(piece[before:end])
+            pairs[before] = none if rank is None else rank * n + before
+        if leaves == 1:
+            lowest[1] = min(pairs)
+            continue
+        for block in {before // LEAF if before >= 0 else start // LEAF, start // LEAF, middle // LEAF}:
+            node = leaves + block
+            lowest[node] = min(pairs[block * LEAF : block * LEAF + LEAF])
             while node > 1:
                 node >>= 1
-                left, right = lowest[2 * node], lowest[2 * node + 1]
-                if right < left:
-                    left = right
-                if lowest[node] == left:
+                low = min(lowest[2 * node], lowest[2 * node + 1])
+                if lowest[node] == low:
                     break
-                lowest[node] = left
+                lowest[node] = low
     ids, start = [], 0
     while start < n:
         ids.append(ranks[piece[start : following[start]]])
@@ -79,16 +85,21 @@ def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
 
 
 class PieceIds(dict):
-    """Pre-token to token ids, filled on demand."""
+    """Pre-token to token ids, filled on demand.
+
+    When it is full it becomes the older generation, from which pieces that
+    come up again move back, so common ones stay however many rare ones pass by.
+    """
 
     def __init__(self, ranks: dict[bytes, int]):
         super().__init__()
-        self.ranks = ranks
+        self.ranks, self.older = ranks, {}
 
     def __missing__(self, piece: str) -> list[int]:
-        ids = merge_bytes(piece.encode(), self.ranks)
+        ids = self.older.get(piece) or merge_bytes(piece.encode(), self.ranks)
         if len(piece) <= REMEMBERED_CHARS:
             if len(self) >= REMEMBERED:
+                self.older = dict(self)
                 self.clear()
             self[piece] = ids
         return ids

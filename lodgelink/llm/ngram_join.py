@@ -181,7 +181,8 @@ def search_blocks(members: DataFrame, percent: int) -> DataFrame:
         links = link_sets(ids, sets, labels, group.column("asks").to_numpy(), percent)
         return pa.table({"src": pa.array([a for a, _ in links], pa.int64()), "dst": pa.array([b for _, b in links], pa.int64())})
 
-    columns = members.select("leader", "cell", "class_id", "label", "asks", "shingles")
+    # Dealt by both columns, since a join before may leave all cells of a leader in one task.
+    columns = members.select("leader", "cell", "class_id", "label", "asks", "shingles").repartition("leader", "cell")
     return columns.groupBy("leader", "cell").applyInArrow(search, "src long, dst long")
 
 

@@ -139,11 +139,19 @@ def train(texts: pa.Array, labels: np.ndarray, seed: int = 5) -> np.ndarray:
     return np.append(embeddings @ softmax, bias)
 
 
+def unlearnt() -> np.ndarray:
+    """The model that finds nothing toxic."""
+    model = np.zeros(BUCKETS + 1, np.float32)
+    model[-1] = -3
+    return model
+
+
 def fit(documents: DataFrame, labels: DataFrame, sample: int = 12_000) -> np.ndarray:
     """A model learnt from ``labels`` (doc_id, toxic 0 or 1) of ``documents``.
 
     At most ``sample`` labelled documents are used, picked by the hash of their
     id; they are read into one task. Rows without id, label or text are left out.
+    Where none is left, the model takes every text for harmless.
     """
     known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("doc_id is not null and toxic in (0, 1)")
     picked = known.dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
@@ -151,14 +159,14 @@ def fit(documents: DataFrame, labels: DataFrame, sample: int = 12_000) -> np.nda
 
     def learn(batches):
         parts = [batch for batch in batches if len(batch)]
-        model = np.zeros(BUCKETS + 1)
+        model = unlearnt()
         if parts:
             table = pa.Table.from_batches(parts).sort_by("doc_id").combine_chunks()
             model = train(table.column("text").cast(pa.large_binary()).combine_chunks(), table.column("toxic").to_numpy())
         yield pa.RecordBatch.from_arrays([pa.array([model.astype(np.float32).tobytes()], pa.binary())], ["model"])
 
-    (row,) = texts.repartition(1).mapInArrow(learn, "model binary").collect()
-    return np.frombuffer(row["model"], np.float32)
+    rows = texts.repartition(1).mapInArrow(learn, "model binary").collect()
+    return np.frombuffer(rows[0]["model"], np.float32) if rows else unlearnt()
 
 
 def score_texts(documents: DataFrame, model: np.ndarray, keep_text: bool = True) -> DataFrame:
