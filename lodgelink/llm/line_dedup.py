@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lodgelink.llm.text_columns import other_columns_aside
 from lodgelink.session import materialize
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -59,6 +60,7 @@ def keep_bitmaps(documents: DataFrame, min_chars: int = 10) -> DataFrame:
     return repeated.groupBy(*DOCUMENT).agg(F.array_sort(F.collect_set("position")).alias("dropped"))
 
 
+@other_columns_aside("doc_id", "text")
 def drop_repeated_lines(documents: DataFrame, min_chars: int = 10) -> DataFrame:
     """``documents`` with ``text`` rid of lines that an earlier document holds.
 

@@ -101,7 +101,9 @@ def assign_shards(
     free = capacities(sum(counts.values()), shards, slack)
     layout = json.dumps(lay_out(counts, ring_points(shards, virtual_nodes, cells), free))
     layout_type = "array<struct<cell:int,first:bigint,last:bigint,shard:int,base:bigint>>"
-    ranges = rows.sparkSession.range(1).select(F.inline(F.from_json(F.lit(layout), layout_type)))
+    ranges = rows.sparkSession.range(1).select(F.inline(F.from_json(F.lit(layout), layout_type))).toDF(
+        "_ring_at", "_ring_first", "_ring_last", "_ring_shard", "_ring_base"
+    )
 
     in_chunk = Window.partitionBy("_ring_cell", "_ring_chunk").orderBy("_ring_row")
     ranked = (
@@ -111,10 +113,11 @@ def assign_shards(
     )
     found = ranked.join(
         F.broadcast(ranges),
-        (F.col("_ring_cell") == F.col("cell")) & F.col("_ring_rank").between(F.col("first"), F.col("last")),
+        (F.col("_ring_cell") == F.col("_ring_at")) & F.col("_ring_rank").between(F.col("_ring_first"), F.col("_ring_last")),
     )
     return found.select(
-        *(F.col(f"`{c}`") for c in kept), "shard", (F.col("base") + F.col("_ring_rank") - F.col("first")).alias("slot")
+        *(F.col(f"`{c}`") for c in kept), F.col("_ring_shard").alias("shard"),
+        (F.col("_ring_base") + F.col("_ring_rank") - F.col("_ring_first")).alias("slot"),
     )
 
 

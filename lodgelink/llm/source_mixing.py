@@ -20,6 +20,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lodgelink.llm.text_columns import other_columns_aside
+
 
 def frame_schedule(blocks: dict, weights: dict | None = None) -> dict:
     """For each source the slots of its blocks, by earliest deadline; slots are gapless.
@@ -52,6 +54,7 @@ def frame_schedule(blocks: dict, weights: dict | None = None) -> dict:
     return {source: own.tolist() for source, own in zip(sources, np.split(taken, np.cumsum(n)[:-1]), strict=True)}
 
 
+@other_columns_aside("doc_id", "source", "text")
 def mix_sources(
     documents: DataFrame, weights: dict[str | None, float] | None = None, block_bytes: int = 1_000_000
 ) -> DataFrame:

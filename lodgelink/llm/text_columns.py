@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -56,3 +57,25 @@ def with_text_columns(
                 yield pa.RecordBatch.from_arrays([part.column(c) for c in kept] + made, names=schema.names)
 
     return rows.mapInArrow(compute, schema)
+
+
+def other_columns_aside(*needed: str) -> Callable:
+    """Decorates an operator on a table so that its own column names can't clash with the caller's.
+
+    All columns but ``needed`` go through the operator under names of their own and
+    get theirs back afterwards. One that is named like a column that the operator adds is replaced.
+    """
+
+    def decorate(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+        @wraps(operator)
+        def run(rows: DataFrame, *args, **kwargs) -> DataFrame:
+            aside = {f"_aside_{i}": c for i, c in enumerate(rows.columns) if c.lower() not in needed}
+            short = {c: name for name, c in aside.items()}
+            found = operator(rows.toDF(*(short.get(c, c) for c in rows.columns)), *args, **kwargs)
+            added = {c.lower() for c in found.columns if c not in aside}
+            kept = [c for c in found.columns if c not in aside or aside[c].lower() not in added]
+            return found.select(*kept).toDF(*(aside.get(c, c) for c in kept))
+
+        return run
+
+    return decorate
