@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
@@ -26,7 +27,23 @@ def test_merges_equal_the_library():
             assert byte_bpe.merge_bytes(piece.encode(), ranks) == own.encode_ordinary(piece)
 
 
-def test_round_trip_and_counts(spark):
+@pytest.mark.parametrize("common", [0, 3, 200_000])
+def test_token_counts(spark, monkeypatch, common):
+    monkeypatch.setattr(token_counts, "COMMON", common)
+    monkeypatch.setattr(token_counts, "HELD", 5)
+    rows = [(i, text, "old", 7) for i, text in enumerate(TEXTS * 2)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, piece string, _row int")
+    path = tokenizer_file("byte_bpe_50k.json")
+    library = Tokenizer.from_file(path)
+    with open(path, encoding="utf-8") as file:
+        counted = token_counts.count_tokens(df, file.read()).collect()
+    assert sorted(((r.doc_id, r.text, r.piece, r._row) for r in counted), key=lambda r: r[0]) == rows
+    for r in counted:
+        assert r.n_tokens == len(library.encode(r.text or "", add_special_tokens=False).ids)
+        assert r.n_bytes == len((r.text or "").encode())
+
+
+def test_round_trip(spark):
     ranks, own = reference()
     df = spark.createDataFrame([(i, text, "old") for i, text in enumerate(TEXTS * 2)], "doc_id long, text string, token_ids string")
     rows = byte_bpe.decode_ids(byte_bpe.encode_texts(df, ranks), ranks).collect()
@@ -35,11 +52,3 @@ def test_round_trip_and_counts(spark):
         assert r.token_ids == own.encode_ordinary(r.text or "")
         assert bytes(r.decoded) == (r.text or "").encode()
     assert byte_bpe.encode_texts(df.limit(0), ranks).count() == 0
-
-    path = tokenizer_file("byte_bpe_50k.json")
-    library = Tokenizer.from_file(path)
-    with open(path, encoding="utf-8") as file:
-        counted = token_counts.count_tokens(df, file.read()).collect()
-    for r in counted:
-        assert r.n_tokens == len(library.encode(r.text or "", add_special_tokens=False).ids)
-        assert r.n_bytes == len((r.text or "").encode())
