@@ -6,11 +6,11 @@ shard takes rows only up to its capacity; the rows beyond it continue clockwise
 to the next shard with room, so the load bound always holds while all other
 rows stay where plain consistent hashing puts them.
 
-The ring has a fixed number of cells. Rows are counted per cell on the cluster,
-the cells' counts (their number does not depend on the data) are laid out over
-the shards, and each row finds its shard by its rank within its cell. Ranks are
-counted in chunks, so a key that repeats in a large share of all rows is no
-single task's work.
+The ring has a fixed number of cells, so that a key keeps its place when shards
+are added. Rows are counted per cell on the cluster, the cells' counts (their
+number does not depend on the data) are laid out over the shards, and each row
+finds its shard by its rank within its cell. Ranks are counted in chunks, so a key
+that repeats in a large share of all rows is no single task's work.
 """
 
 from __future__ import annotations
@@ -24,9 +24,10 @@ from pyspark.sql import functions as F
 from lodgelink.session import materialize
 
 CHUNKS = 16
+CELLS = 1 << 14
 
 
-def ring_points(shards: int, virtual_nodes: int, cells: int) -> list[tuple[int, int]]:
+def ring_points(shards: int, virtual_nodes: int, cells: int = CELLS) -> list[tuple[int, int]]:
     """(cell, shard) of every virtual node, clockwise; a shard's points do not depend on the other shards."""
     golden = 0x9E3779B97F4A7C15
     points = []
@@ -83,23 +84,22 @@ def assign_shards(
 
     ``rows`` is written once to the session's shared folder, so pass narrow rows.
     """
-    cells = 1 << (4 * shards * virtual_nodes - 1).bit_length()
     kept = [c for c in rows.columns if c.lower() not in ("shard", "slot") and not c.lower().startswith("_ring")]
     keyed = materialize(
         rows.select(
             *(F.col(f"`{c}`") for c in kept),
-            F.pmod(F.xxhash64(F.col(f"`{key}`")), F.lit(cells)).cast("int").alias("_ring_cell"),
+            F.pmod(F.xxhash64(F.col(f"`{key}`")), F.lit(CELLS)).cast("int").alias("_ring_cell"),
             F.monotonically_increasing_id().alias("_ring_row"),
         ),
         "shard-rows",
     ).withColumn("_ring_chunk", F.pmod("_ring_row", F.lit(CHUNKS)).cast("int"))
-    # At most cells * CHUNKS rows, whatever the size of the input.
+    # At most CELLS * CHUNKS rows, whatever the size of the input.
     sizes = keyed.groupBy("_ring_cell", "_ring_chunk").agg(F.count("*").alias("n"))
     before = Window.partitionBy("_ring_cell").orderBy("_ring_chunk")
     offsets = sizes.select("_ring_cell", "_ring_chunk", (F.sum("n").over(before) - F.col("n")).alias("_ring_before"))
     counts = {r["_ring_cell"]: r["n"] for r in sizes.groupBy("_ring_cell").agg(F.sum("n").alias("n")).collect()}
     free = capacities(sum(counts.values()), shards, slack)
-    layout = json.dumps(lay_out(counts, ring_points(shards, virtual_nodes, cells), free))
+    layout = json.dumps(lay_out(counts, ring_points(shards, virtual_nodes), free))
     layout_type = "array<struct<cell:int,first:bigint,last:bigint,shard:int,base:bigint>>"
     ranges = rows.sparkSession.range(1).select(F.inline(F.from_json(F.lit(layout), layout_type))).toDF(
         "_ring_at", "_ring_first", "_ring_last", "_ring_shard", "_ring_base"

@@ -2,6 +2,8 @@
 
 from collections import Counter, defaultdict
 
+import pytest
+
 from lodgelink.llm import line_dedup, sharding
 
 LONG = "a line that many texts share"
@@ -66,3 +68,15 @@ def test_checksums_of_null_texts(spark):
     df = spark.createDataFrame([(1, None), (2, "é")], "doc_id long, text string")
     found = {r.doc_id: (r.size, r.text_crc32) for r in sharding.document_shards(df, 2).collect()}
     assert found[1] == (8, 0) and found[2][0] == 10
+
+
+@pytest.mark.parametrize("shards", [8, 16, 32])
+def test_one_more_shard_moves_few_rows(shards):
+    counts = Counter(i * 2_654_435_761 % 1_000_003 % sharding.CELLS for i in range(50_000))
+
+    def places(n):
+        layout = sharding.lay_out(counts, sharding.ring_points(n, 64), sharding.capacities(50_000, n, 0))
+        return {(part["cell"], rank): part["shard"] for part in layout for rank in range(part["first"], part["last"] + 1)}
+
+    before, after = places(shards), places(shards + 1)
+    assert sum(before[row] != after[row] for row in before) < 2 * 50_000 / (shards + 1)
