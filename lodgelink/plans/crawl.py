@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgelink.functions.pages import url_before_query
+from lodgelink.operators.clean import clean_scrape
 from lodgelink.operators.scrape import HOMEAWAY_COLUMNS, booking_coordinates, homeaway_attributes
+from lodgelink.plans.resolve import prepare_folder
 from lodgelink.plans.standard import urls_by_platform
-from lodgelink.session import fresh_path
+from lodgelink.session import fresh_path, materialize
 from lodgelink.sources.sinks import write_side_table, write_url_lists
 from lodgelink.sources.tables import (
     BOOKING_SCRAPE, HOMEAWAY_SCRAPE, SCRAPE_NULL_TOKEN, RentalTables, apply_null_token, read_csv_text, read_url_list,
@@ -65,3 +67,44 @@ def crawl_url_lists(spark: SparkSession, folder: str, lists: str | None = None)
             F.lit(name).alias("table_name"), "listing_id", "bathrooms", "bedrooms", "lat", "lng", "capacity"
         ))
     return grown[0].union(grown[1])
+
+
+def known_columns(rows: DataFrame, columns: list[str], name: str) -> DataFrame:
+    """Per ``listing_id``, which of ``columns`` hold a value in any row, as the array ``name``."""
+    held = F.array_compact(F.array(*(F.when(F.max(F.col(c).isNotNull()), F.lit(c)) for c in columns)))
+    return rows.groupBy("listing_id").agg(held.alias(name))
+
+
+def lines_to_crawl(urls: DataFrame, prepared: DataFrame, pages: DataFrame) -> DataFrame:
+    """The lines (``platform, listing_id, url``) whose page could supply a value that their listing lacks.
+
+    A value is lacking when neither the prepared rows of the listing nor any stored page
+    of it, read as its platform's scraper does, hold one. ``missing`` names these columns in
+    order; ``fetches`` and ``last_status`` say how often the listing was fetched and with what result.
+    """
+    history = pages.groupBy("listing_id").agg(
+        F.count(F.lit(1)).alias("fetches"), F.max_by("http_status", F.struct("fetched_at", "page_id")).alias("last_status")
+    )
+    known = known_columns(prepared, list(HOMEAWAY_COLUMNS), "known")
+    chosen = []
+    for platform, (_, extract, _) in SCRAPERS.items():
+        values = extract()
+        read = pages.select("listing_id", *(v.alias(c) for c, v in values.items()))
+        seen = known_columns(clean_scrape(apply_null_token(read, SCRAPE_NULL_TOKEN, list(values))), list(values), "seen")
+        lines = urls.where(F.col("platform") == platform).join(known, "listing_id", "left").join(seen, "listing_id", "left")
+        none = F.array().cast("array<string>")
+        held = F.concat(F.coalesce("known", none), F.coalesce("seen", none))
+        missing = F.array_except(F.array(*map(F.lit, sorted(values))), held)
+        chosen.append(lines.select("platform", "listing_id", "url", missing.alias("missing")).where(F.size("missing") > 0))
+    return chosen[0].union(chosen[1]).join(history, "listing_id", "left").select(
+        "platform", "listing_id", "url", "missing", F.coalesce("fetches", F.lit(0)).alias("fetches"),
+        F.col("last_status").cast("int").alias("last_status"),
+    )
+
+
+def next_crawl_lists(spark: SparkSession, folder: str, lists: str | None = None) -> DataFrame:
+    """The lines worth crawling next, also written as one headerless list per platform (to ``lists``, by default a new folder)."""
+    prepared, pages = prepare_folder(spark, folder), RentalTables(spark, folder).rental_pages()
+    lines = materialize(lines_to_crawl(urls_by_platform(spark, folder), prepared, pages), "next-crawl")
+    write_url_lists(lines, lists or fresh_path(spark, "next-crawl-lists"))
+    return lines

@@ -401,13 +401,18 @@ def fill_from_latest_fetch(spark: SparkSession, folder: str) -> DataFrame:
     return prepare(scan_listings(spark, folder), homeaway, booking)
 
 
-def _page_groups(spark: SparkSession, folder: str) -> DataFrame:
+def prepare_from_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The listings prepared with both fill sources scraped from stored pages."""
     pages = _pages(spark, folder)
     homeaway = materialize(scrape.scrape_homeaway_attributes(pages), "homeaway-from-pages")
     booking = materialize(scrape.scrape_booking_coordinates(pages), "booking-from-pages")
     homeaway = apply_null_token(homeaway, SCRAPE_NULL_TOKEN)
     booking = apply_null_token(booking, SCRAPE_NULL_TOKEN)
-    return Resolution(prepare(scan_listings(spark, folder), homeaway, booking)).groups
+    return prepare(scan_listings(spark, folder), homeaway, booking)
+
+
+def _page_groups(spark: SparkSession, folder: str) -> DataFrame:
+    return Resolution(prepare_from_pages(spark, folder)).groups
 
 
 def resolve_from_pages(spark: SparkSession, folder: str) -> DataFrame:
