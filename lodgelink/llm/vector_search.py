@@ -25,6 +25,8 @@ TABLES = 10
 PROBES = 10
 PART_ROWS = 20_000
 ROTATIONS = 3
+#: Cosines from a matrix product differ from exactly summed ones by less than this.
+ROUNDING = 1e-12
 
 
 def rotate(vectors: np.ndarray, table: int) -> np.ndarray:
@@ -83,12 +85,13 @@ def hashed(rows: DataFrame, tables: int, probes: int) -> DataFrame:
 
 
 def nearest_in_cells(cells: DataFrame, k: int) -> DataFrame:
-    """The ``k + 1`` best distinct vectors for every query within each (bucket, part)."""
+    """The ``k + 1`` best distinct vectors for every query within each (bucket, part), ties to the ``least`` id."""
 
     def search(group: pa.Table) -> pa.Table:
         group = group.combine_chunks()
         asks = group.column("asks").to_numpy()
         number = group.column("number").to_numpy()
+        least = group.column("least").to_numpy()
         out = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0)]
         widths = np.diff(group.column("vector").chunk(0).offsets.to_numpy()) if len(group) else np.zeros(0, int)
         for width in np.unique(widths):
@@ -103,6 +106,11 @@ def nearest_in_cells(cells: DataFrame, k: int) -> DataFrame:
                     continue
                 scores = vectors[block] @ vectors[rows].T
                 best = np.argpartition(-scores, take - 1, axis=1)[:, :take]
+                cut = np.take_along_axis(scores, best, 1).min(1) - ROUNDING
+                for at in np.flatnonzero((scores >= cut[:, None]).sum(1) > take):
+                    tied = np.flatnonzero(scores[at] >= cut[at])
+                    exact = np.einsum("j,ij->i", vectors[block[at]], vectors[rows[tied]])
+                    best[at] = tied[np.lexsort((least[own][rows[tied]], -exact))[:take]]
                 out[0].append(np.repeat(number[own][block], take))
                 out[1].append(number[own][rows[best.ravel()]])
                 out[2].append(np.einsum("ij,ij->i", vectors[np.repeat(block, take)], vectors[rows[best.ravel()]]))
@@ -124,13 +132,13 @@ def nearest_neighbours(
     counts once. Queries whose buckets hold fewer than ``k`` others are compared
     with all rows.
     """
-    own = ["number", "vector"]
+    own = ["number", "least", "vector"]
     rows = usable_vectors(vectors, id_col, vector_col).distinct()
     # A copy can only be among a query's nearest with one of the smallest k + 1 ids of its vector.
     by_id = Window.partitionBy("vector").orderBy("id")
     kept = materialize(rows.withColumn("place", F.row_number().over(by_id)).where(F.col("place") <= k + 1), "vector-copies")
     distinct = materialize(
-        kept.where("place = 1").select("vector").withColumn("number", F.monotonically_increasing_id()), "distinct-vectors"
+        kept.where("place = 1").select("vector", F.col("id").alias("least")).withColumn("number", F.monotonically_increasing_id()), "distinct-vectors"
     )
     copies = kept.join(distinct, "vector").select("number", "id")
     asked = usable_vectors(queries, id_col, vector_col).distinct().join(distinct, "vector").select("id", *own)
