@@ -22,6 +22,9 @@ from pyspark.sql import functions as F
 
 from lodgelink.llm.text_columns import other_columns_aside
 
+#: The schedule never has many more blocks than this; a larger input gets larger blocks.
+MOST_BLOCKS = 100_000
+
 
 def frame_schedule(blocks: dict, weights: dict | None = None) -> dict:
     """For each source the slots of its blocks, by earliest deadline; slots are gapless.
@@ -66,13 +69,14 @@ def mix_sources(
     dealt by the hash of their id into blocks of about ``block_bytes``, so a block
     is a random part of its source. Rows without a source form a source of their
     own, rows with equal ids share a block, and every row is kept. The driver works
-    out one number for each block, not for each document. Columns named ``block``
-    and ``mix_slot`` are replaced.
+    out one number for each block, and blocks grow with the input beyond
+    ``MOST_BLOCKS`` of them. Columns named ``block`` and ``mix_slot`` are replaced.
     """
     size = F.coalesce(F.octet_length("text"), F.lit(0)) + 1
     sizes = {row["source"]: row["size"] for row in documents.groupBy("source").agg(F.sum(size).alias("size")).collect()}
     if weights is None:
         weights = {source: n**0.5 for source, n in sizes.items()}
+    block_bytes = max(block_bytes, sum(sizes.values()) // MOST_BLOCKS)
     blocks = {source: -(-n // block_bytes) for source, n in sorted(sizes.items(), key=str)}
     kind = documents.schema["source"].dataType.simpleString()
     plan = documents.sparkSession.createDataFrame(

@@ -110,3 +110,19 @@ def test_mix_keeps_every_row(spark):
     assert len(set(blocks.values())) == len(blocks)
     assert source_mixing.in_mixed_order(mixed).count() == len(rows)
     assert source_mixing.mix_sources(df.limit(0)).count() == 0
+
+
+def test_equally_near_vectors_go_to_the_least_ids(spark):
+    base = [1.0] + [0.0] * 15
+    around = [base[:i] + [sign * 0.1] + base[i + 1 :] for i in range(1, 16) for sign in (1, -1)]
+    ids = random.Random(3).sample(range(1, 31), 30)
+    df = spark.createDataFrame([(0, base), *zip(ids, around, strict=True)], "vec_id long, embedding array<double>")
+    found = vector_search.nearest_neighbours(df, df.where("vec_id = 0")).orderBy("rank").collect()
+    assert [r.id for r in found] == [1, 2, 3, 4, 5] and len({r.score for r in found}) == 1
+
+
+def test_a_large_input_gets_larger_blocks(spark, monkeypatch):
+    monkeypatch.setattr(source_mixing, "MOST_BLOCKS", 10)
+    df = spark.createDataFrame([(i, "ab"[i % 2], "x" * 99) for i in range(1000)], "doc_id long, source string, text string")
+    mixed = source_mixing.mix_sources(df, block_bytes=1).collect()
+    assert len(mixed) == 1000 and {r.mix_slot for r in mixed} == set(range(10))
