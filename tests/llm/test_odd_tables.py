@@ -8,9 +8,9 @@ from lodgelink.llm import line_dedup, quality_rules, queries, sharding, source_m
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 TABLES = {"documents": DOCUMENTS, "labels": "doc_id long, quality int, toxic int", "embeddings": "vec_id long, embedding array<float>"}
 JOBS = [
-    queries.scan_for_secrets, queries.shard_documents, queries.drop_repeated_lines, queries.mix_document_sources,
-    queries.group_similar_documents, queries.score_toxicity, queries.encode_documents, queries.count_document_tokens,
-    queries.judge_document_quality, queries.audit_document_sources,
+    queries.nearest_vectors, queries.scan_for_secrets, queries.shard_documents, queries.drop_repeated_lines,
+    queries.mix_document_sources, queries.group_similar_documents, queries.score_toxicity, queries.encode_documents,
+    queries.count_document_tokens, queries.judge_document_quality, queries.audit_document_sources,
 ]
 
 
