@@ -1,39 +1,41 @@
 """Resolution that also compares listings standing close together on the map.
 
 A missing, mistyped or differing zipcode keeps two listings of one property in
-different blocks. Here the map is a second kind of block: rows meet in map tiles
-twice as wide as the greatest distance. Two rows closer than that can still be cut
-apart by the border of a tile, but not in all of four tilings, each shifted by half
-a tile along one or both axes. So the keyed join of the zipcode blocks finds all
-close pairs too, without comparing every pair of a crowded tile.
+different blocks. Here the map is a second kind of block: rows meet in map tiles, and a
+row close to the border of its tile also goes to the tile behind it. So two close rows
+always share a tile, and the keyed search of the zipcode blocks finds all close pairs
+too, without comparing every pair of a crowded tile.
 """
 
 from __future__ import annotations
 
 from functools import cached_property
-from itertools import product
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgelink.operators.clean import calendar_columns
 from lodgelink.operators.ids import add_row_id
-from lodgelink.operators.pairs import link_edges, pair_inputs, score_candidates
+from lodgelink.operators.pair_tiles import Rows, pairs_reaching
+from lodgelink.operators.pairs import link_edges, pair_inputs
 from lodgelink.operators.rules import DEFAULT_RULES, MatchRules
 from lodgelink.plans.resolve import Resolution, prepare_folder
 from lodgelink.session import materialize
 
 POINT = ("lat", "lng")
+#: Width of a map tile, in greatest distances. In wider tiles fewer rows are near a border.
+TILE_WIDTH = 8
 
 
 def map_tiles(degrees: float) -> Column:
-    """The names of the four tiles that hold a row's point, one from each tiling."""
-    width = degrees * (1 + 1e-6)  # so that rounding can't put a border on both sides of a close pair
-    tiles = []
-    for shifts in product((0, 1), repeat=2):
-        place = [F.floor((F.col(c) / width + shift) / 2).cast("string") for c, shift in zip(POINT, shifts, strict=True)]
-        tiles.append(F.concat_ws(":", F.lit("tile"), *map(F.lit, map(str, shifts)), *place))
-    return F.array(*tiles)
+    """The names of the tiles that hold a row's point or lie within ``degrees`` of it: one, two or four."""
+    reach = degrees * (1 + 1e-6)  # so that rounding can't hide a close pair
+    places = []
+    for c in POINT:
+        ends = [F.floor((F.col(c) + way * reach) / (TILE_WIDTH * degrees)).cast("string") for way in (-1, 1)]
+        places.append(F.array_distinct(F.array(*ends)))
+    return F.flatten(F.transform(places[0], lambda lat: F.transform(places[1], lambda lng: F.concat_ws(":", lat, lng))))
 
 
 class NearbyResolution(Resolution):
@@ -48,14 +50,16 @@ class NearbyResolution(Resolution):
     @cached_property
     def edges(self) -> DataFrame:
         placed = self.rows.where(F.col("lat").isNotNull() & F.col("lng").isNotNull())
-        tiled = placed.withColumn(self.rules.block_on, F.explode(map_tiles(self.degrees)))
-        inputs = materialize(pair_inputs(tiled, self.rules), "tile-inputs")
-        found = link_edges(score_candidates(inputs, self.rules, min_score=self.rules.threshold), self.rules.threshold).distinct()
-        for end in ("src", "dst"):
-            points = placed.select(F.col("id").alias(end), *(F.col(c).alias(f"{end}_{c}") for c in POINT))
-            found = found.join(points, end)
-        near = [F.abs(F.col(f"src_{c}") - F.col(f"dst_{c}")) < self.degrees for c in POINT]
-        return super().edges.union(found.where(near[0] & near[1]).select("src", "dst"))
+        inputs = pair_inputs(placed.withColumn(self.rules.block_on, F.lit("")), self.rules, extra=POINT)
+        tiled = materialize(inputs, "placed-inputs").withColumn("block", F.explode(map_tiles(self.degrees)))
+        degrees = self.degrees
+
+        def close(rows: Rows, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+            points = [rows.table.column(c).to_numpy() for c in POINT]
+            return np.logical_and(*(np.abs(p[i] - p[j]) < degrees for p in points))
+
+        found = pairs_reaching(tiled, self.rules, self.rules.threshold, keep=close)
+        return super().edges.union(link_edges(found, self.rules.threshold))
 
 
 def resolve_nearby(spark: SparkSession, folder: str, degrees: float = 0.01) -> DataFrame:
