@@ -121,6 +121,24 @@ def test_equally_near_vectors_go_to_the_least_ids(spark):
     assert [r.id for r in found] == [1, 2, 3, 4, 5] and len({r.score for r in found}) == 1
 
 
+def test_each_vector_is_sent_once_for_all_tables(spark, monkeypatch):
+    vectors = np.random.default_rng(4).normal(size=(900, 8)).tolist()
+    df = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+    asked = df.where("vec_id % 50 = 0")
+    sent, search = [], vector_search.nearest_in_cells
+
+    def counted(cells, *args):
+        sent.append(cells.where("not asks").count())
+        return search(cells, *args)
+
+    monkeypatch.setattr(vector_search, "nearest_in_cells", counted)
+    whole = vector_search.nearest_neighbours(df, asked, probes=16).orderBy("query_id", "rank").collect()
+    assert sent == [900] and len(whole) == 90
+    monkeypatch.setattr(vector_search, "BLOCK_ROWS", 200)
+    monkeypatch.setattr(vector_search, "BLOCK_QUERIES", 9)
+    assert vector_search.nearest_neighbours(df, asked, probes=16).orderBy("query_id", "rank").collect() == whole
+
+
 def test_a_large_input_gets_larger_blocks(spark, monkeypatch):
     monkeypatch.setattr(source_mixing, "MOST_BLOCKS", 10)
     df = spark.createDataFrame([(i, "ab"[i % 2], "x" * 99) for i in range(1000)], "doc_id long, source string, text string")
