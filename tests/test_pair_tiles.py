@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from lodgelink.operators import pair_tiles
 from lodgelink.operators.pairs import pair_inputs, score_candidates
@@ -77,3 +78,22 @@ def test_two_parts_cover_the_threshold():
     assert pair_tiles.key_sets(DEFAULT_RULES, 12, 70) == [(0, 1, 2), (3, 4)]
     assert len(pair_tiles.key_sets(DEFAULT_RULES, 12, 60)) == 3
     assert pair_tiles.key_sets(DEFAULT_RULES, 12, 30) is None
+
+
+def test_a_telling_rule_makes_links_selective():
+    # Bedrooms, bathrooms and capacity alone agree for a large part of a zipcode, so no set may stop there.
+    assert pair_tiles.key_sets(DEFAULT_RULES, 12, 70, alone=3) == [(3,), (0, 1, 2, 4)]
+
+
+@pytest.fixture(scope="module")
+def pinned(inputs):
+    """The listings on map cells that few of them share."""
+    return materialize(inputs.withColumn("r3", (F.col("id") % 130).cast("string")), "pinned-inputs")
+
+
+@pytest.mark.parametrize("cell_rows", [30, 10_000])
+def test_links_found_by_a_telling_rule(pinned, cell_rows):
+    assert pair_tiles.telling_rule(pinned, DEFAULT_RULES) == 3
+    joined = score_candidates(pinned, DEFAULT_RULES).collect()
+    found = pair_tiles.pairs_reaching(pinned, DEFAULT_RULES, 70, cell_rows).collect()
+    assert rows_of(found) == rows_of(r for r in joined if max(r.score_ab, r.score_ba) >= 70) and found
