@@ -97,3 +97,17 @@ def test_links_found_by_a_telling_rule(pinned, cell_rows):
     joined = score_candidates(pinned, DEFAULT_RULES).collect()
     found = pair_tiles.pairs_reaching(pinned, DEFAULT_RULES, 70, cell_rows).collect()
     assert rows_of(found) == rows_of(r for r in joined if max(r.score_ab, r.score_ba) >= 70) and found
+
+
+def test_rules_are_counted_without_comparing_all_pairs(inputs, joined, monkeypatch):
+    compared = []
+    monkeypatch.setattr(pair_tiles, "compare_rows", lambda *args: compared.append(args))
+    counted = {r.number: r.pairs for r in pair_tiles.count_meeting(inputs, DEFAULT_RULES).collect()}
+    assert not compared
+    for number, rule in enumerate(DEFAULT_RULES.attributes):
+        either = f"eq_{rule.rule}" in joined[0]
+        sides = [f"eq_{rule.rule}"] * 2 if either else [f"ab_{rule.rule}", f"ba_{rule.rule}"]
+        assert counted.get(number, 0) == sum(r[side] for r in joined for side in sides)
+    for month in range(12):
+        assert counted.get(7 + month, 0) == sum(r[f"{way}_cal{month}"] for r in joined for way in ("ab", "ba"))
+    assert counted[-1] == 2 * len(joined)
