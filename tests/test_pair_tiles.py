@@ -111,3 +111,9 @@ def test_rules_are_counted_without_comparing_all_pairs(inputs, joined, monkeypat
     for month in range(12):
         assert counted.get(7 + month, 0) == sum(r[f"{way}_cal{month}"] for r in joined for way in ("ab", "ba"))
     assert counted[-1] == 2 * len(joined)
+
+
+def test_copies_of_a_row_stay_bounded(spark):
+    rows = spark.range(2000).selectExpr("id", "1L as key")
+    dealt = pair_tiles.dealt_rows(rows, cell_rows=20)
+    assert dealt.count() <= 2000 * (pair_tiles.CELLS + 1)
