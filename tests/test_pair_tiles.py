@@ -5,10 +5,11 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lodgelink.operators import pair_tiles
+from lodgelink.operators import forests, pair_tiles
 from lodgelink.operators.pairs import pair_inputs, score_candidates
 from lodgelink.operators.rules import DEFAULT_RULES
 from lodgelink.session import materialize
@@ -117,3 +118,35 @@ def test_copies_of_a_row_stay_bounded(spark):
     rows = spark.range(2000).selectExpr("id", "1L as key")
     dealt = pair_tiles.dealt_rows(rows, cell_rows=20)
     assert dealt.count() <= 2000 * (pair_tiles.CELLS + 1)
+
+
+@pytest.mark.parametrize("cell_rows", [30, 10_000])
+def test_few_links_join_the_same_components(inputs, joined, cell_rows):
+    thresholds = [60, 65, 70]
+    links = pair_tiles.joining_links(inputs, DEFAULT_RULES, thresholds, cell_rows).collect()
+    for least in thresholds:
+        every = [(r.id_a, r.id_b) for r in joined if max(r.score_ab, r.score_ba) >= least]
+        assert components(every) == components((r.src, r.dst) for r in links if r.score >= least)
+    assert links
+
+
+def test_forest_of_a_clique_has_a_link_for_each_further_row(monkeypatch):
+    monkeypatch.setattr(forests, "WAITING", 500)
+    n, forest = 100, forests.Forest(100, [60, 70])
+    for row in range(n):
+        others = np.arange(n)[np.arange(n) != row]
+        forest.add(np.full(n - 1, row), others, np.where((others < 50) == (row < 50), 75, 61).astype(np.int8))
+    i, j, score = forest.thin()
+    assert len(i) == n - 1 and (score >= 70).sum() == n - 2
+    assert len(components(zip(i.tolist(), j.tolist(), strict=True))) == 1
+
+
+def components(links):
+    """The sets of rows that hang together."""
+    found = {}
+    for a, b in links:
+        one, other = found.get(a, {a}), found.get(b, {b})
+        if one is not other:
+            merged = one | other
+            found.update(dict.fromkeys(merged, merged))
+    return {frozenset(rows) for rows in found.values()}
