@@ -49,6 +49,15 @@ class NearbyResolution(Resolution):
 
     @cached_property
     def edges(self) -> DataFrame:
+        return super().edges.union(self.close_edges)
+
+    @cached_property
+    def joining_edges(self) -> DataFrame:
+        return super().joining_edges.union(self.close_edges)
+
+    @cached_property
+    def close_edges(self) -> DataFrame:
+        """Links between rows that are close on the map."""
         placed = self.rows.where(F.col("lat").isNotNull() & F.col("lng").isNotNull())
         inputs = pair_inputs(placed.withColumn(self.rules.block_on, F.lit("")), self.rules, extra=POINT)
         tiled = materialize(inputs, "placed-inputs").withColumn("block", F.explode(map_tiles(self.degrees)))
@@ -59,7 +68,7 @@ class NearbyResolution(Resolution):
             return np.logical_and(*(np.abs(p[i] - p[j]) < degrees for p in points))
 
         found = pairs_reaching(tiled, self.rules, self.rules.threshold, keep=close)
-        return super().edges.union(link_edges(found, self.rules.threshold))
+        return link_edges(found, self.rules.threshold)
 
 
 def resolve_nearby(spark: SparkSession, folder: str, degrees: float = 0.01) -> DataFrame:
